@@ -27,6 +27,11 @@ def order_count(order_id: str = "order_uuid") -> Column:
     return F.count(F.col(order_id))
 
 
+def revenue_total_col(price: str = "price") -> Column:
+    """Aggregate: exact revenue of the counted prices, as a double."""
+    return revenue_total(price)
+
+
 def group_by_product(silver: DataFrame, key: str = "product_name") -> DataFrame:
     """Row count per product name (NULL one group), repeats included."""
     return silver.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
