@@ -106,12 +106,15 @@ def price_stats_by_product(silver: DataFrame) -> DataFrame:
     """Count, mean, minimum and maximum of counted prices (rounded to cents) per product."""
     cents = F.when(counts_as_price("price"), F.round("price", 2).cast("decimal(18,2)"))
     priced = silver.select("product_name", cents.alias("cents"))
-    return priced.groupBy("product_name").agg(
+    out = priced.groupBy("product_name").agg(
         F.count("cents").alias("n_priced"),
-        F.avg("cents").cast("double").alias("avg_price"),
+        F.sum("cents").alias("_sum"),
         F.min("cents").cast("double").alias("min_price"),
         F.max("cents").cast("double").alias("max_price"),
     )
+    # The exact decimal sum divided in double precision: the mean to full double accuracy.
+    mean = F.when(F.col("n_priced") > 0, F.col("_sum").cast("double") / F.col("n_priced"))
+    return out.select("product_name", "n_priced", mean.alias("avg_price"), "min_price", "max_price")
 
 
 def distinct_customers_by_product(silver: DataFrame) -> DataFrame:

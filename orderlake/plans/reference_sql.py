@@ -16,8 +16,11 @@ SILVER_RECORDS_SQL = (_HERE / "silver_records.sql").read_text()
 
 
 def with_silver(select: str) -> str:
-    """``select`` run over a ``silver`` relation of typed records."""
-    return f"WITH silver AS (\n{SILVER_RECORDS_SQL}\n)\n{select}"
+    """``select`` run over a ``silver`` relation of typed records (``select`` may start with WITH)."""
+    body = select.lstrip()
+    if body[:5].upper() == "WITH ":
+        return f"WITH silver AS (\n{SILVER_RECORDS_SQL}\n),\n{body[5:]}"
+    return f"WITH silver AS (\n{SILVER_RECORDS_SQL}\n)\n{body}"
 
 
 # Counted price rounded to cents, half away from zero on the shortest decimal form.
