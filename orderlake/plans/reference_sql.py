@@ -23,6 +23,18 @@ def with_silver(select: str) -> str:
     return f"WITH silver AS (\n{SILVER_RECORDS_SQL}\n)\n{body}"
 
 
+# Parsed messages of topic orders: partition, offset, log_time, value, reason and the five payload fields.
+MESSAGE_ROWS_SQL = (_HERE / "message_rows.sql").read_text()
+
+
+def with_messages(select: str) -> str:
+    """``select`` run over a ``messages`` relation of parsed order messages (may start with WITH)."""
+    body = select.lstrip()
+    if body[:5].upper() == "WITH ":
+        return f"WITH messages AS (\n{MESSAGE_ROWS_SQL}\n),\n{body[5:]}"
+    return f"WITH messages AS (\n{MESSAGE_ROWS_SQL}\n)\n{body}"
+
+
 # Counted price rounded to cents, half away from zero on the shortest decimal form.
 CENTS = (
     "CASE WHEN price IS NOT NULL AND NOT isnan(price) AND abs(price) < 1e16 "

@@ -15,6 +15,7 @@ from orderlake.functions.casts import cast_timestamp
 from orderlake.functions.money import cents_sum, revenue_total
 from orderlake.functions.wire import encode_json
 from orderlake.plans.batch import silver_from_root
+from orderlake.plans.reference_sql import REVENUE, with_messages
 from orderlake.schemas import ENVELOPE, MESSAGE, MESSAGE_COLUMNS
 from orderlake.session import run_dir
 from orderlake.sources.messages import message_stream, message_table, subscribe
@@ -307,3 +308,34 @@ def stream_sink_audit(spark: SparkSession, root: str) -> DataFrame:
     return sink_audit(message_table(spark, root), sink).select(
         "partition", *[F.col(c).cast("long").alias(c) for c in ["n_messages", "n_sink_rows", "n_missing", "n_extra"]]
     )
+
+
+# Reference SQL (DuckDB) for the results plain SQL can state.
+STREAM_ROWS_SQL = with_messages('SELECT order_id, product_name, price, quantity, "timestamp" FROM messages')
+STREAM_APPEND_SQL = with_messages('SELECT "partition", "offset", order_id, product_name, price, quantity, "timestamp" FROM messages')
+FLATTEN_STRUCT_SQL = with_messages(
+    "SELECT 'orders' AS topic, \"partition\", \"offset\", order_id, product_name, price, quantity, \"timestamp\" FROM messages"
+)
+KAFKA_SOURCE_SQL = "SELECT * FROM order_messages WHERE topic = 'orders'"
+STREAM_PARQUET_SINK_SQL = "SELECT * FROM order_messages"
+STREAM_BAD_MESSAGES_SQL = with_messages('SELECT "partition", "offset", reason FROM messages WHERE reason IS NOT NULL')
+STREAM_QUARANTINE_SQL = with_messages(
+    'SELECT "partition", "offset", reason, "value", log_time AS "timestamp" FROM messages WHERE reason IS NOT NULL'
+)
+STREAM_PARTITION_OFFSETS_SQL = """SELECT topic, "partition", count(*) AS n_messages, min("offset") AS min_offset,
+  max("offset") AS max_offset, max("offset") - min("offset") + 1 - count(*) AS n_missing,
+  min("timestamp") AS first_log_time, max("timestamp") AS last_log_time,
+  count(CASE WHEN "value" IS NULL THEN 1 END) AS n_tombstones
+FROM order_messages GROUP BY topic, "partition\""""
+STREAM_INGEST_RATE_SQL = """SELECT date_trunc('minute', "timestamp" AT TIME ZONE 'UTC') AS minute, count(*) AS n_messages,
+  CAST(sum(coalesce(octet_length("value"), 0)) AS BIGINT) AS n_bytes
+FROM order_messages WHERE topic = 'orders' GROUP BY 1"""
+STREAM_TOP_PRODUCTS_SQL = with_messages(
+    """SELECT CAST(row_number() OVER (ORDER BY n_messages DESC, product_name ASC) AS INTEGER) AS rank, product_name, n_messages
+FROM (SELECT product_name, count(*) AS n_messages FROM messages WHERE product_name IS NOT NULL GROUP BY 1)
+ORDER BY n_messages DESC, product_name ASC LIMIT 10"""
+)
+STREAM_REVENUE_BY_PRODUCT_SQL = with_messages(
+    f"""SELECT product_name, {REVENUE} AS total_revenue, count(*) AS n_messages,
+  CAST(sum(quantity) AS BIGINT) AS total_quantity FROM messages GROUP BY product_name"""
+)
