@@ -53,6 +53,24 @@ def orders_glob_lines(lines: DataFrame) -> DataFrame:
     return lines.where(matches_orders_glob())
 
 
+def spread_for_parse(lines: DataFrame) -> DataFrame:
+    """Spread lines over the session's cores when the scan yields fewer splits than that.
+
+    JSON parsing is CPU-bound and a Parquet row group is the smallest scan split,
+    so a landing table written as a few large row groups would be parsed by a few
+    tasks.  Only then are lines hash-partitioned (by object and text, which is
+    deterministic on retry) into one partition per core.  A scan over many files
+    already has enough splits and is left as it is, with no shuffle.
+    """
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    keys = [c for c in ("object_key", "body") if c in lines.columns]
+    return lines.repartition(cores, *keys)
+
+
 def json_text(body: Column | str = "body") -> Column:
     """The line's JSON text: a leading byte-order mark and surrounding JSON white space removed."""
     b = F.col(body) if isinstance(body, str) else body
@@ -88,7 +106,8 @@ def json_records(lines: DataFrame, exact_numbers: bool = False) -> DataFrame:
     struct_t = BRONZE_TEXT_WITH_CORRUPT
     array_t = T.ArrayType(struct_t)
     parsed = (
-        lines.where(F.col("body").isNotNull())
+        spread_for_parse(lines)
+        .where(F.col("body").isNotNull())
         .withColumn("_text", text)
         .where(F.col("_text") != "")
         .withColumn(
@@ -102,7 +121,11 @@ def json_records(lines: DataFrame, exact_numbers: bool = False) -> DataFrame:
         "_records", F.when(ok, F.col("_records")).otherwise(_all_null_record(F.col("body")))
     )
     base_cols = [c for c in lines.columns]
-    exploded = parsed.select(*base_cols, "_text", F.posexplode("_records").alias("element", "_r"))
+    # posexplode_outer, then dropping the NULL element of an empty array: a plain
+    # posexplode makes the optimizer add a size(array) > 0 filter that repeats the
+    # whole JSON parse, doubling its cost per line.
+    exploded = parsed.select(*base_cols, "_text", F.posexplode_outer("_records").alias("element", "_r"))
+    exploded = exploded.where(F.col("element").isNotNull())
     fields = []
     for name in ORDER_FIELDS:
         value = F.col("_r")[name]
