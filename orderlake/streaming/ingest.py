@@ -67,13 +67,21 @@ def _has_rows(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _has_committed_files(spark: SparkSession, sink: str) -> bool:
+    """True when the sink's commit log lists data files (reading the sink by folder uses the log)."""
+    try:
+        return len(spark.read.parquet(sink).inputFiles()) > 0
+    except Exception:
+        return False
+
+
 def check_sink_pairing(spark: SparkSession, sink: str, checkpoint: str) -> None:
     """Refuse a fresh checkpoint over a sink that already committed batches.
 
     The file sink skips batch ids it has already committed, so a new checkpoint
     (restarting at batch 0) over an old sink would silently drop data.
     """
-    sink_committed = _has_rows(spark, f"{sink.rstrip('/')}/_spark_metadata")
+    sink_committed = _has_committed_files(spark, sink)
     checkpoint_started = _has_rows(spark, f"{checkpoint.rstrip('/')}/offsets")
     if sink_committed and not checkpoint_started:
         raise CheckpointMismatchError(
