@@ -178,16 +178,19 @@ class IncrementalLoader:
 def incremental_bronze_to_silver(spark: SparkSession, root: str, runs: int = 4) -> DataFrame:
     """Silver loaded in ``runs`` incremental runs, one of them interrupted before its commit.
 
-    Run bounds are landing-time quantiles of the table, the last being its
+    Run bounds are quantiles of the objects' landing times, the last being the
     latest landing time, so the runs together cover every object.
     """
     base = run_dir(spark, "incremental_bronze_to_silver")
     lines = read_landed_lines(spark, root)
     loader = IncrementalLoader(spark, f"{base}/silver", f"{base}/checkpoint")
     probs = [i / runs for i in range(1, runs)]
-    stamps = lines.select(F.unix_micros("landed_at").alias("us"))
+    # Quantiles over objects, not lines: one bulk export can hold most of the lines.
+    stamps = lines.select("object_key", F.unix_micros("landed_at").alias("us")).distinct()
     cuts = stamps.approxQuantile("us", probs, 0.001) if probs else []
     last = stamps.agg(F.max("us")).first()[0]
+    if last is None:
+        return loader.read()
     bounds = sorted(set(int(c) for c in cuts if c < last)) + [int(last)]
     for i, upper in enumerate(bounds):
         if i == 1:
