@@ -10,6 +10,7 @@ from orderlake.functions.wire import format_timestamp, round_price
 from orderlake.operators.projections import project_rename
 from orderlake.plans.batch import bronze_to_silver_table, silver_from_root
 from orderlake.sources.bronze import json_scan
+from orderlake.plans.reference_sql import timestamp_sql, with_silver
 
 
 def json_scan_table(spark: SparkSession, root: str) -> DataFrame:
@@ -65,3 +66,19 @@ def round_price_table(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct Silver price rounded to cents, ties to even."""
     s = silver_from_root(spark, root).where(F.col("price").isNotNull()).select("price").distinct()
     return s.select("price", round_price("price").alias("price_cents"))
+
+
+# Reference SQL (DuckDB) for the casts whose input text DuckDB reads the same way.
+CAST_TIMESTAMP_SQL = with_silver(
+    f"SELECT DISTINCT t_created_at AS created_at_text, {timestamp_sql('t_created_at')} AS created_at "
+    "FROM silver WHERE t_created_at IS NOT NULL"
+)
+FORMAT_TIMESTAMP_SQL = with_silver(
+    "SELECT DISTINCT created_at, strftime(created_at, '%Y-%m-%d %H:%M:%S') AS created_at_text FROM silver "
+    "WHERE created_at IS NOT NULL"
+)
+ROUND_PRICE_SQL = with_silver(
+    "SELECT DISTINCT price, CASE WHEN isnan(price) OR isinf(price) THEN price "
+    "ELSE CAST(round_even(CAST(CAST(price AS VARCHAR) AS DECIMAL(38,10)), 2) AS DOUBLE) END AS price_cents "
+    "FROM silver WHERE price IS NOT NULL"
+)

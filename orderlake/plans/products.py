@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from orderlake.functions.money import cents_sum
 from orderlake.functions.names import product_key
 from orderlake.plans.batch import silver_from_root
+from orderlake.plans.reference_sql import ORDERS as _ORDERS
+from orderlake.plans.reference_sql import PRODUCT_KEY as _KEY
+from orderlake.plans.reference_sql import REVENUE as _REVENUE
+from orderlake.plans.reference_sql import with_silver as _with_silver
 from orderlake.sources.tables import broadcast_if_small, read_catalog
 
 
@@ -67,3 +71,27 @@ def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
 def catalog_table(spark: SparkSession, root: str) -> DataFrame:
     """The product catalog read by path, schema from its files."""
     return read_catalog(spark, root)
+
+
+# Reference SQL (DuckDB) for the product reports.
+
+NORMALIZED_PRODUCT_REVENUE_SQL = _with_silver(
+    f"""SELECT product_key, {_REVENUE} AS total_revenue, {_ORDERS} AS total_orders, count(DISTINCT product_name) AS n_spellings
+FROM (SELECT *, {_KEY} AS product_key FROM silver) GROUP BY product_key"""
+)
+
+UNKNOWN_PRODUCTS_SQL = _with_silver(
+    f"""WITH k AS (SELECT DISTINCT {_KEY} AS product_key FROM product_catalog)
+SELECT product_name, {_KEY} AS product_key, count(*) AS n_rows FROM silver
+WHERE product_name IS NOT NULL AND {_KEY} NOT IN (SELECT product_key FROM k WHERE product_key IS NOT NULL)
+GROUP BY product_name"""
+)
+
+REVENUE_BY_CATEGORY_SQL = _with_silver(
+    f"""WITH c AS (SELECT product_key, category FROM (
+  SELECT {_KEY} AS product_key, category, row_number() OVER (PARTITION BY {_KEY} ORDER BY product_id) AS rn FROM product_catalog)
+  WHERE rn = 1)
+SELECT c.category, {_REVENUE} AS total_revenue, {_ORDERS} AS total_orders
+FROM (SELECT *, {_KEY} AS product_key FROM silver) s LEFT JOIN c ON s.product_key = c.product_key
+GROUP BY c.category"""
+)

@@ -9,6 +9,7 @@ from orderlake.operators import quality
 from orderlake.operators import records as rec
 from orderlake.operators.projections import typed_records
 from orderlake.sources.bronze import json_records, orders_glob_lines, read_landed_lines
+from orderlake.plans.reference_sql import NORM_STATUS as _NS
 from orderlake.plans.reference_sql import with_silver
 
 KEEP = ["object_key", "landed_at", "body", "element"]
@@ -119,3 +120,52 @@ def bronze_object_stats(spark: SparkSession, root: str) -> DataFrame:
 def unknown_fields_report(spark: SparkSession, root: str) -> DataFrame:
     """Unexpected top-level field names in landed order objects."""
     return quality.unknown_fields(orders_glob_lines(read_landed_lines(spark, root)).select("body"))
+
+
+# Reference SQL (DuckDB) for the record and quality reports.
+
+ORDER_STATUS_TRANSITIONS_SQL = with_silver(
+    f"""WITH r AS (SELECT *, {_NS} AS ns FROM silver WHERE order_uuid IS NOT NULL),
+w AS (SELECT order_uuid, ns AS final_status FROM (
+  SELECT order_uuid, ns, row_number() OVER (PARTITION BY order_uuid ORDER BY {_PRECEDENCE_SQL}) AS rn FROM r) WHERE rn = 1),
+g AS (SELECT order_uuid, list_sort(list_distinct(list(ns) FILTER (WHERE ns IS NOT NULL))) AS statuses, count(*) AS n_records
+      FROM r GROUP BY order_uuid)
+SELECT g.order_uuid, statuses, n_records, final_status FROM g JOIN w USING (order_uuid) WHERE len(statuses) >= 2"""
+)
+
+_QUALITY_PARTS = [
+    ("order_uuid", "t_order_id"),
+    ("customer_id", "t_customer_id"),
+    ("product_name", "t_product_name"),
+    ("price", "t_price"),
+    ("status", "t_status"),
+    ("created_at", "t_created_at"),
+]
+BRONZE_QUALITY_REPORT_SQL = with_silver(
+    "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+        f"count(*) FILTER (WHERE {t} IS NOT NULL AND {c} IS NULL) AS n_unparsed, count(*) FILTER (WHERE corrupt) AS n_corrupt FROM silver"
+        for c, t in _QUALITY_PARTS
+    )
+)
+
+_LINE_TEXT = "regexp_replace(regexp_replace(body, '^\\x{FEFF}', ''), '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g')"
+_BLANK = "regexp_full_match(body, '[ \\t\\n\\r\\x0B\\f]*')"
+BRONZE_OBJECT_STATS_SQL = f"""SELECT object_key, regexp_full_match(object_key, 'orders/[^/]+\\.json') AS matches_glob,
+  max(landed_at) AS landed_at, count(*) AS n_lines, count(*) FILTER (WHERE {_BLANK}) AS n_blank,
+  count(*) FILTER (WHERE NOT {_BLANK} AND NOT (CASE WHEN json_valid(t) THEN json_type(t) IN ('OBJECT', 'ARRAY') ELSE false END)) AS n_not_object
+FROM (SELECT *, {_LINE_TEXT} AS t FROM landed_orders) GROUP BY object_key"""
+
+UNKNOWN_FIELDS_REPORT_SQL = f"""WITH l AS (
+  SELECT {_LINE_TEXT} AS t FROM landed_orders
+  WHERE body IS NOT NULL AND regexp_full_match(object_key, 'orders/[^/]+\\.json')
+), objs AS (
+  SELECT t::JSON AS o FROM l WHERE json_valid(t) AND json_type(t) = 'OBJECT'
+  UNION ALL
+  SELECT unnest(json_extract(t, '$[*]')) AS o FROM l WHERE json_valid(t) AND json_type(t) = 'ARRAY'
+), keys AS (
+  SELECT unnest(list_distinct(json_keys(o))) AS field_name FROM objs WHERE json_type(o) = 'OBJECT'
+)
+SELECT field_name, count(*) AS n_objects FROM keys
+WHERE field_name NOT IN ('order_id', 'customer_id', 'product_name', 'price', 'status', 'created_at')
+GROUP BY field_name"""

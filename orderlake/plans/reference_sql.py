@@ -42,3 +42,18 @@ CENTS = (
 )
 REVENUE = f"CAST(sum({CENTS}) AS DOUBLE)"
 ORDERS = "count(order_uuid)"
+
+
+def timestamp_sql(col: str) -> str:
+    """DuckDB form of ``cast_timestamp``: ISO text to a UTC instant, other text NULL."""
+    return (
+        f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+        f"(\\.[0-9]{{1,6}})?(Z|[+-][0-9]{{2}}:[0-9]{{2}})?)?') THEN TRY_CAST(CASE WHEN regexp_matches({col}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') "
+        f"THEN {col} WHEN length({col}) = 10 THEN {col} || ' 00:00:00Z' ELSE {col} || 'Z' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END"
+    )
+
+
+# Product key: NFC, lower case, white space runs collapsed to one space, trimmed.
+PRODUCT_KEY = "trim(regexp_replace(lower(nfc_normalize(product_name)), '\\s+', ' ', 'g'))"
+# Status trimmed of white space and upper-cased.
+NORM_STATUS = "upper(trim(status, ' \t\n\r' || chr(11) || chr(12)))"

@@ -13,15 +13,15 @@ WITH lines AS (
                  ELSE 'corrupt' END AS kind
   FROM lines WHERE t <> ''
 ), objs AS (
-  SELECT object_key, landed_at, body, 0 AS element, t::JSON AS o FROM kinds WHERE kind = 'object'
+  SELECT object_key, landed_at, body, 0 AS element, false AS corrupt, t::JSON AS o FROM kinds WHERE kind = 'object'
   UNION ALL
-  SELECT object_key, landed_at, body, u.i - 1 AS element, u.e AS o
+  SELECT object_key, landed_at, body, u.i - 1 AS element, false AS corrupt, u.e AS o
   FROM kinds, LATERAL (SELECT unnest(json_extract(t, '$[*]')) AS e, generate_subscripts(json_extract(t, '$[*]'), 1) AS i) u
   WHERE kind = 'array'
   UNION ALL
-  SELECT object_key, landed_at, body, 0, NULL FROM kinds WHERE kind = 'corrupt'
+  SELECT object_key, landed_at, body, 0, true, NULL FROM kinds WHERE kind = 'corrupt'
 ), txt AS (
-  SELECT object_key, landed_at, body, element,
+  SELECT object_key, landed_at, body, element, corrupt,
     json_extract_string(o, '$."order_id"') AS order_id,
     json_extract_string(o, '$."customer_id"') AS customer_id,
     json_extract_string(o, '$."product_name"') AS product_name,
@@ -30,7 +30,10 @@ WITH lines AS (
     json_extract_string(o, '$."created_at"') AS created_at
   FROM objs
 )
-SELECT object_key, landed_at, body, element, order_id AS order_uuid,
+SELECT object_key, landed_at, body, element, corrupt,
+  order_id AS t_order_id, customer_id AS t_customer_id, product_name AS t_product_name,
+  price AS t_price, status AS t_status, created_at AS t_created_at,
+  order_id AS order_uuid,
   CASE WHEN NOT regexp_full_match(trim(customer_id, ' \t\r\n'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN NULL
        ELSE TRY_CAST(trunc(TRY_CAST(trim(customer_id, ' \t\r\n') AS DECIMAL(38,6))) AS INTEGER) END AS customer_id,
   product_name,

@@ -16,6 +16,8 @@ from orderlake.functions.money import cents_sum, revenue_total
 from orderlake.functions.wire import encode_json
 from orderlake.plans.batch import silver_from_root
 from orderlake.plans.reference_sql import REVENUE, with_messages
+from orderlake.plans.reference_sql import timestamp_sql as _ts
+from orderlake.plans.reference_sql import with_silver as _with_silver
 from orderlake.schemas import ENVELOPE, MESSAGE, MESSAGE_COLUMNS
 from orderlake.session import run_dir
 from orderlake.sources.messages import message_stream, message_table, subscribe
@@ -339,3 +341,39 @@ STREAM_REVENUE_BY_PRODUCT_SQL = with_messages(
     f"""SELECT product_name, {REVENUE} AS total_revenue, count(*) AS n_messages,
   CAST(sum(quantity) AS BIGINT) AS total_quantity FROM messages GROUP BY product_name"""
 )
+
+
+STREAM_WINDOWED_REVENUE_SQL = with_messages(
+    f"""SELECT date_trunc('hour', et) AS window_start, product_name, {REVENUE} AS total_revenue, count(*) AS n_messages
+FROM (SELECT *, {_ts('"timestamp"')} AS et FROM messages) WHERE et IS NOT NULL GROUP BY 1, 2"""
+)
+_EVENT = f"({_ts(chr(34) + 'timestamp' + chr(34))} - INTERVAL 7 HOURS)"
+STREAM_LATE_EVENTS_SQL = with_messages(
+    f"""SELECT "partition", "offset", order_id, event_time, log_time, lag_seconds FROM (
+  SELECT "partition", "offset", order_id, {_EVENT} AS event_time, log_time,
+    CAST(trunc((epoch_us(log_time) - epoch_us({_EVENT})) / 1000000) AS BIGINT) AS lag_seconds
+  FROM messages) WHERE event_time IS NOT NULL AND lag_seconds > 300"""
+)
+STREAM_EVENT_LAG_SQL = with_messages(
+    f"""SELECT date_trunc('hour', log_time AT TIME ZONE 'UTC') AS hour_start, count(*) AS n_messages,
+  avg(lag) AS avg_lag_seconds, max(lag) AS max_lag_seconds
+FROM (SELECT log_time, (epoch_us(log_time) - epoch_us({_EVENT})) / 1000000.0 AS lag FROM messages)
+WHERE lag IS NOT NULL GROUP BY 1"""
+)
+_MESSAGES_AS_ORDERS = (
+    "SELECT 'stream' AS source, order_id, CAST(NULL AS INTEGER) AS customer_id, product_name, price, quantity, "
+    f"CAST(NULL AS VARCHAR) AS status, {_ts(chr(34) + 'timestamp' + chr(34))} AS event_time FROM messages"
+)
+UNIFIED_ORDERS_SQL = with_messages(
+    _with_silver(
+        "SELECT 'batch' AS source, order_uuid AS order_id, customer_id, product_name, price, "
+        "CAST(NULL AS INTEGER) AS quantity, status, created_at AS event_time FROM silver\nUNION ALL\n" + _MESSAGES_AS_ORDERS
+    )
+)
+UNIFIED_REVENUE_BY_PRODUCT_SQL = f"""WITH u AS ({UNIFIED_ORDERS_SQL})
+SELECT product_name, {REVENUE} AS total_revenue,
+  count(*) FILTER (WHERE order_id IS NOT NULL AND source = 'batch') AS n_batch,
+  count(*) FILTER (WHERE order_id IS NOT NULL AND source = 'stream') AS n_stream
+FROM u GROUP BY product_name"""
+STREAM_SINK_AUDIT_SQL = """SELECT "partition", count(*) AS n_messages, count(*) AS n_sink_rows, CAST(0 AS BIGINT) AS n_missing,
+  CAST(0 AS BIGINT) AS n_extra FROM order_messages WHERE topic = 'orders' GROUP BY 1"""

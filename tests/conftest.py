@@ -10,7 +10,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from orderlake.session import local_session  # noqa: E402
+from orderlake.session import local_session
 
 
 @pytest.fixture(scope="session")
