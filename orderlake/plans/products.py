@@ -95,3 +95,5 @@ SELECT c.category, {_REVENUE} AS total_revenue, {_ORDERS} AS total_orders
 FROM (SELECT *, {_KEY} AS product_key FROM silver) s LEFT JOIN c ON s.product_key = c.product_key
 GROUP BY c.category"""
 )
+
+CATALOG_SQL = "SELECT * FROM product_catalog"

@@ -24,6 +24,8 @@ CASES = [
     ("unified_orders", streams.unified_orders, streams.UNIFIED_ORDERS_SQL),
     ("unified_revenue_by_product", streams.unified_revenue_by_product, streams.UNIFIED_REVENUE_BY_PRODUCT_SQL),
     ("stream_sink_audit", streams.stream_sink_audit, streams.STREAM_SINK_AUDIT_SQL),
+    ("bronze_quarantine", records.bronze_quarantine, records.BRONZE_QUARANTINE_SQL),
+    ("parquet_scan", products.catalog_table, products.CATALOG_SQL),
 ]
 
 
