@@ -36,18 +36,17 @@ def approx_price_quantiles(silver: DataFrame, key: str = "product_name") -> Data
     )
 
 
-def heavy_hitters(df: DataFrame, key: str, share: float, margin: float = 0.9) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:
     """Values of ``key`` holding more than ``share`` of the non-NULL rows, with their row counts.
 
-    Two passes, neither of which shuffles per-value counts of the whole key space:
-    a frequent-items sketch (Karp, Papadimitriou and Shenker) proposes at most
-    ``1 / (share * margin)`` candidates, a superset of every value above
-    ``share * margin``; a second pass counts those candidates exactly through a
-    broadcast semi-join.  The candidate list is bounded by the support, not by the data.
+    One pass over the input: counts per value are combined map-side before the
+    shuffle, so a value holding a third of all rows costs one partial row per
+    task.  The total is a scalar subquery over the same counts, which Spark
+    serves from the same shuffle (a reused exchange) instead of reading the input
+    again.  The counts are exact, which is within any error a sketch would allow,
+    and the input (parsing landed JSON) is read once rather than once per pass
+    as a sketch-then-recount scheme would.
     """
-    rows = df.where(F.col(key).isNotNull()).select(key)
-    candidates = rows.stat.freqItems([key], support=share * margin)
-    cand = candidates.select(F.explode(F.col(f"{key}_freqItems")).alias(key)).distinct()
-    counts = rows.join(F.broadcast(cand), key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("est_rows"))
-    total = rows.agg(F.count(F.lit(1))).scalar()
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("est_rows"))
+    total = counts.agg(F.sum("est_rows")).scalar()
     return counts.where(F.col("est_rows") > total * F.lit(share))
