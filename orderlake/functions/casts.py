@@ -16,11 +16,8 @@ from pyspark.sql import functions as F
 DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Plain positional notation, without an exponent.
 PLAIN_NUMBER = r"^([+-]?)([0-9]*)(\.[0-9]*)?$"
-# Special double values accepted by name.
-SPECIAL_DOUBLE = r"^([+-]?Infinity|NaN)$"
 # ISO date, optionally with a time, a fraction of up to six digits and a zone.
 ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
-ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 
 def _col(c: Column | str) -> Column:
@@ -28,32 +25,38 @@ def _col(c: Column | str) -> Column:
 
 
 def _json_space_trim(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(" \t\n\r\u000b\f"))
 
 
 def cast_int(text: Column | str) -> Column:
     """Text to a 32-bit integer, truncating toward zero.
 
     NULL when the text is not a decimal number or the truncated value falls outside
-    the 32-bit range, so an id is never invented by wrap-around.
+    the 32-bit range, so an id is never invented by wrap-around.  Plain integer
+    text takes the fast path (one ``try_cast``); only other text is checked
+    against the number grammar and truncated exactly.
     """
-    t = _json_space_trim(_col(text))
+    raw = _col(text)
+    t = _json_space_trim(raw)
     is_number = t.rlike(DECIMAL_NUMBER)
-    has_exponent = t.rlike("[eE]")
     sign = F.regexp_extract(t, PLAIN_NUMBER, 1)
     whole = F.regexp_extract(t, PLAIN_NUMBER, 2)
     whole = F.when(whole == "", F.lit("0")).otherwise(whole)
     from_plain = F.concat(sign, whole).try_cast("int")
     # Exponent forms go through an exact decimal so truncation happens on the true value.
     from_exponent = t.try_cast("decimal(38,6)").try_cast("int")
-    return F.when(~is_number, F.lit(None).cast("int")).when(has_exponent, from_exponent).otherwise(from_plain)
+    exact = F.when(~is_number, F.lit(None).cast("int")).when(t.contains("e") | t.contains("E"), from_exponent).otherwise(from_plain)
+    return F.coalesce(raw.try_cast("int"), exact)
+
+
+# A decimal number or a named special value, with surrounding white space.
+DOUBLE_TEXT = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?Infinity|NaN)\s*$"
 
 
 def cast_double(text: Column | str) -> Column:
     """Text to the nearest double; NaN and Infinity by name; any other text gives NULL."""
-    t = _json_space_trim(_col(text))
-    ok = t.rlike(DECIMAL_NUMBER) | t.rlike(SPECIAL_DOUBLE)
-    return F.when(ok, t.try_cast("double"))
+    t = _col(text)
+    return F.when(t.rlike(DOUBLE_TEXT), t.try_cast("double"))
 
 
 def cast_timestamp(text: Column | str) -> Column:
@@ -64,6 +67,7 @@ def cast_timestamp(text: Column | str) -> Column:
     """
     t = _col(text)
     ok = t.rlike(ISO_TIMESTAMP)
-    with_time = F.when(F.length(t) == 10, F.concat(t, F.lit(" 00:00:00"))).otherwise(t)
-    zoned = F.when(with_time.rlike(ZONE_SUFFIX), with_time).otherwise(F.concat(with_time, F.lit("Z")))
+    n = F.length(t)
+    has_zone = (n > 19) & (t.endswith("Z") | F.substring(t, -6, 1).isin("+", "-"))
+    zoned = F.when(n == 10, F.concat(t, F.lit(" 00:00:00Z"))).when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
     return F.when(ok, zoned.try_cast("timestamp"))

@@ -32,7 +32,8 @@ ORDERS_GLOB_REGEX = r"^orders/[^/]+\.json$"
 ORDERS_PREFIX = "orders/"
 LANDING_TABLE = "landed_orders"
 
-_JSON_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
+# JSON white space and the byte-order mark, trimmed from both ends of a line.
+_TRIM_CHARS = " \t\r\n\ufeff"
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
@@ -58,23 +59,44 @@ def spread_for_parse(lines: DataFrame) -> DataFrame:
 
     JSON parsing is CPU-bound and a Parquet row group is the smallest scan split,
     so a landing table written as a few large row groups would be parsed by a few
-    tasks.  Only then are lines hash-partitioned (by object and text, which is
-    deterministic on retry) into one partition per core.  A scan over many files
-    already has enough splits and is left as it is, with no shuffle.
+    tasks.  Only then are lines dealt round-robin into one partition per core,
+    which stays balanced even when one object holds most lines (Spark sorts
+    before a round-robin split, so a retried task gets the same rows).  A scan
+    over many files already has enough splits and is left as it is, no shuffle.
     """
     if lines.isStreaming:
         return lines
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
+    if _scan_splits(lines) >= cores:
         return lines
-    keys = [c for c in ("object_key", "body") if c in lines.columns]
-    return lines.repartition(cores, *keys)
+    return lines.repartition(cores)
+
+
+_SPLITS: dict[tuple[str, ...], int] = {}
+
+
+def _scan_splits(lines: DataFrame) -> int:
+    """Scan partitions of ``lines``, remembered per set of input files.
+
+    Planning a DataFrame into an RDD costs a few hundred milliseconds on every
+    call; the split count depends only on the files read, which ``inputFiles``
+    lists cheaply.  The count only steers parallelism, never results.
+    """
+    files = tuple(sorted(lines.inputFiles()))
+    if not files:
+        return lines.rdd.getNumPartitions()
+    if files not in _SPLITS:
+        _SPLITS[files] = lines.rdd.getNumPartitions()
+    return _SPLITS[files]
 
 
 def json_text(body: Column | str = "body") -> Column:
-    """The line's JSON text: a leading byte-order mark and surrounding JSON white space removed."""
+    """The line's JSON text: a leading byte-order mark and surrounding JSON white space removed.
+
+    One ``trim`` over a character set, with no regular expression.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.regexp_replace(F.regexp_replace(b, r"^\uFEFF", ""), _JSON_SPACE, "")
+    return F.trim(b, F.lit(_TRIM_CHARS))
 
 
 def _all_null_record(corrupt: Column) -> Column:
