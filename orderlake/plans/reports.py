@@ -348,3 +348,38 @@ CUSTOMER_MONTHLY_COHORTS_SQL = with_silver(
 c AS (SELECT customer_id, min(activity_month) AS cohort_month FROM a GROUP BY customer_id)
 SELECT cohort_month, activity_month, count(*) AS n_customers FROM a JOIN c USING (customer_id) GROUP BY 1, 2"""
 )
+
+
+def revenue_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and order count per UTC ISO week (Monday to Sunday) of order creation."""
+    return agg.revenue_by_time(silver(spark, root), "week")
+
+
+REVENUE_BY_WEEK_SQL = _time_sql("week")
+
+
+def customer_repeat_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per cohort month (month of a customer's first order): customers, repeat customers, rate.
+
+    A repeat customer has two or more distinct order ids over all of their
+    rows.  One aggregate per customer (combined map-side, so the busiest
+    customer costs one partial row per task) feeds one aggregate per month.
+    """
+    s = silver(spark, root).where(F.col("customer_id").isNotNull() & F.col("created_at").isNotNull())
+    per_customer = s.groupBy("customer_id").agg(
+        F.min("created_at").alias("first"), F.countDistinct("order_uuid").alias("n_distinct")
+    )
+    cohorts = per_customer.groupBy(agg.period_start("first", "month").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("n_customers"),
+        F.count(F.when(F.col("n_distinct") >= 2, 1)).alias("n_repeat_customers"),
+    )
+    return cohorts.withColumn("repeat_rate", (F.col("n_repeat_customers") / F.col("n_customers")).cast("double"))
+
+
+CUSTOMER_REPEAT_RATE_SQL = with_silver(
+    """SELECT cohort_month, count(*) AS n_customers, count(*) FILTER (WHERE n_distinct >= 2) AS n_repeat_customers,
+  count(*) FILTER (WHERE n_distinct >= 2) / count(*) AS repeat_rate
+FROM (SELECT customer_id, date_trunc('month', min(created_at)) AS cohort_month, count(DISTINCT order_uuid) AS n_distinct
+      FROM silver WHERE customer_id IS NOT NULL AND created_at IS NOT NULL GROUP BY customer_id)
+GROUP BY cohort_month"""
+)

@@ -37,6 +37,8 @@ CASES = [
     ("latest_order_state", records.latest_order_state, records.LATEST_ORDER_STATE_SQL, False),
     ("duplicate_orders_report", records.duplicate_orders_report, records.DUPLICATE_ORDERS_REPORT_SQL, False),
     ("late_orders_report", records.late_orders_report, records.LATE_ORDERS_REPORT_SQL, False),
+    ("revenue_by_week", reports.revenue_by_week, reports.REVENUE_BY_WEEK_SQL, False),
+    ("customer_repeat_rate", reports.customer_repeat_rate, reports.CUSTOMER_REPEAT_RATE_SQL, False),
 ]
 
 
