@@ -75,8 +75,10 @@ def unknown_fields(lines: DataFrame) -> DataFrame:
     that are neither valid objects nor arrays carry no fields.
     """
     text = json_text("body")
+    # json_object_keys gives NULL for text that is not a valid object, so an
+    # object line is parsed once, by the key listing itself.
     objects = (
-        F.when(_is_object(text), F.array(text))
+        F.when(text.startswith("{"), F.array(text))
         .when(text.startswith("["), F.from_json(text, T.ArrayType(T.StringType())))
     )
     per_object = lines.select(F.explode(objects).alias("obj"))

@@ -267,9 +267,10 @@ def silver_compaction(spark: SparkSession, sink: str, target: str, files: int) -
 
     The sink is read through its commit log, so uncommitted files are left out;
     the running stream keeps writing to its own sink and checkpoint untouched.
+    ``coalesce`` merges input splits into ``files`` tasks without a shuffle.
     """
     rows = ingest.read_sink(spark, sink)
-    rows.repartition(files).write.mode("overwrite").parquet(target)
+    rows.coalesce(files).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
