@@ -181,11 +181,9 @@ def stream_windowed_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_dedup_orders(spark: SparkSession, root: str) -> DataFrame:
-    """One row per order id from a deduplicating stream into a Parquet sink."""
-    base = run_dir(spark, "stream_dedup_orders")
-    deduped = sagg.dedup_orders(_orders_stream(spark, root))
-    _drain(ingest.start_parquet_sink(spark, deduped, f"{base}/sink", f"{base}/checkpoint"))
-    return ingest.read_sink(spark, f"{base}/sink").select(*MESSAGE_COLUMNS)
+    """One row per order id from a deduplicating stream, folded from its update log."""
+    log = _run_update_log(spark, "stream_dedup_orders", sagg.dedup_orders(_orders_stream(spark, root)))
+    return read_latest(spark, log, ["order_id"], MESSAGE_COLUMNS)
 
 
 def _parsed_with_log_time(messages: DataFrame) -> DataFrame:

@@ -57,12 +57,23 @@ def windowed_revenue(orders: DataFrame, width: str = "1 hour") -> DataFrame:
 
 
 def dedup_orders(orders: DataFrame) -> DataFrame:
-    """One row per order id, the first one seen; later repeats (retries, restarts) are dropped.
-
-    The set of seen ids is kept in the checkpointed state store.  At large scale
-    run it with the RocksDB state store provider so the state lives on disk.
+    """One row per order id, the first one seen; later repeats (retries, restarts) add nothing.
+
+    A streaming aggregate keeping the first row of each id: its state (the seen
+    ids) lives in the checkpoint, and unlike ``dropDuplicates`` it combines rows
+    map-side before the shuffle, so an id repeated into a large share of all
+    messages costs one partial row per task.  In update mode a repeat re-emits
+    the id's unchanged first row; folding the update log by id (``read_latest``)
+    leaves exactly one row per id.  At large scale run it with the RocksDB
+    state store provider so the state lives on disk.
     """
-    return orders.where(F.col("order_id").isNotNull()).dropDuplicates(["order_id"])
+    from orderlake.schemas import MESSAGE_COLUMNS
+
+    fields = [c for c in MESSAGE_COLUMNS if c != "order_id"]
+    first = orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.first(F.struct(*[F.col(c) for c in fields])).alias("_first")
+    )
+    return first.select("order_id", *[F.col("_first")[c].alias(c) for c in fields])
 
 
 def late_events(parsed: DataFrame, late_seconds: int = LATE_EVENT_SECONDS) -> DataFrame:

@@ -113,10 +113,17 @@ def test_stream_aggregates_do_not_depend_on_batch_split(spark):
     got_w = sorted((r.product_name, r.n_messages, float(r.cents)) for r in w.collect())
     assert got_w == [("desk", 1, 2.5), ("lamp", 1, 3.1), ("lamp", 2, 2.02)]
 
-    dedup_sink = f"{base}/dedup"
-    q = ingest.start_parquet_sink(spark, sagg.dedup_orders(ingest.orders_from_messages(envelope_stream(spark, f"{base}/landing", 1))), dedup_sink, f"{base}/dck")
-    ingest.run_to_end(q)
-    assert sorted(r.order_id for r in ingest.read_sink(spark, dedup_sink).collect()) == ["a", "b", "c", "d"]
+    deduped = sagg.dedup_orders(ingest.orders_from_messages(envelope_stream(spark, f"{base}/landing", 1)))
+    ingest.run_to_end(start_update_log(deduped, f"{base}/dlog", f"{base}/dck"))
+    cols = ["order_id", "product_name", "price", "quantity", "timestamp"]
+    rows = read_latest(spark, f"{base}/dlog", ["order_id"], cols).collect()
+    assert sorted(r.order_id for r in rows) == ["a", "b", "c", "d"]
+    assert [tuple(r) for r in rows if r.order_id == "a"] == [("a", "lamp", 1.005, 2, "2026-04-01 09:10:00")]
+    # A restart that replays the same messages on a new landing copy adds no row for a seen id.
+    _land(spark, f"{base}/landing", [values[0]], 100)
+    again = sagg.dedup_orders(ingest.orders_from_messages(envelope_stream(spark, f"{base}/landing", 1)))
+    ingest.run_to_end(start_update_log(again, f"{base}/dlog", f"{base}/dck"))
+    assert read_latest(spark, f"{base}/dlog", ["order_id"], cols).count() == 4
 
 
 def test_json_landing_appends_and_round_trips(spark):
@@ -141,3 +148,13 @@ def test_encode_json_parses_back(spark):
     assert published.count() == len(MESSAGES)
     all_null = [r.j for r in encoded.collect() if r.offset == 6][0]
     assert all_null == "{}"
+
+
+def test_dedup_keeps_one_input_row_per_id(spark, sf001):
+    out = streams.stream_dedup_orders(spark, sf001)
+    rows = streams.stream_rows(spark, sf001).where(F.col("order_id").isNotNull())
+    assert out.count() == rows.select("order_id").distinct().count()
+    cols = ["order_id", "product_name", "price", "quantity", "timestamp"]
+    cond = [out[c].eqNullSafe(rows[c]) for c in cols]
+    matched = out.join(rows, cond, "left_semi").count()
+    assert matched == out.count()
