@@ -92,9 +92,13 @@ def duplicate_orders(records: DataFrame) -> DataFrame:
 
 
 def quarantine_reason() -> Column:
-    """The first reason a typed record cannot be used, or NULL for a clean record."""
+    """The first reason a typed record cannot be used, or NULL for a clean record.
+
+    ``not_object``: the record does not come from a JSON object (a corrupt line,
+    or an array element that is not an object).
+    """
     return (
-        F.when(F.col("_corrupt_record").isNotNull(), F.lit("not_object"))
+        F.when(~F.col("_object"), F.lit("not_object"))
         .when(F.col("order_uuid").isNull(), F.lit("no_order_id"))
         .when(F.col("price").isNull(), F.lit("bad_price"))
         .when(F.col("created_at").isNull(), F.lit("bad_created_at"))

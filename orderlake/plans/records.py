@@ -18,7 +18,7 @@ KEEP = ["object_key", "landed_at", "body", "element"]
 def records(spark: SparkSession, root: str) -> DataFrame:
     """Typed Bronze records with their line's key, landing time, text and element position."""
     parsed = json_records(orders_glob_lines(read_landed_lines(spark, root)))
-    return typed_records(parsed, KEEP + ["_corrupt_record"])
+    return typed_records(parsed, KEEP + ["_object", "_corrupt_record"])
 
 
 def latest_order_state(spark: SparkSession, root: str) -> DataFrame:
@@ -172,7 +172,7 @@ GROUP BY field_name"""
 
 BRONZE_QUARANTINE_SQL = with_silver(
     """SELECT object_key, landed_at, body, reason FROM (
-  SELECT object_key, landed_at, body, CASE WHEN corrupt THEN 'not_object' WHEN order_uuid IS NULL THEN 'no_order_id'
+  SELECT object_key, landed_at, body, CASE WHEN NOT is_object THEN 'not_object' WHEN order_uuid IS NULL THEN 'no_order_id'
     WHEN price IS NULL THEN 'bad_price' WHEN created_at IS NULL THEN 'bad_created_at' END AS reason FROM silver)
 WHERE reason IS NOT NULL"""
 )

@@ -8,20 +8,20 @@ WITH lines AS (
   WHERE body IS NOT NULL AND regexp_full_match(object_key, 'orders/[^/]+\.json')
 ), kinds AS (
   SELECT *, CASE WHEN t LIKE '{%' AND json_valid(t) AND json_type(t) = 'OBJECT' THEN 'object'
-                 WHEN t LIKE '[%' AND json_valid(t) AND json_type(t) = 'ARRAY'
-                      AND coalesce(list_bool_and(list_transform(json_extract(t, '$[*]'), lambda e: json_type(e) = 'OBJECT')), true) THEN 'array'
+                 WHEN t LIKE '[%' AND json_valid(t) AND json_type(t) = 'ARRAY' THEN 'array'
                  ELSE 'corrupt' END AS kind
   FROM lines WHERE t <> ''
 ), objs AS (
-  SELECT object_key, landed_at, body, 0 AS element, false AS corrupt, t::JSON AS o FROM kinds WHERE kind = 'object'
+  SELECT object_key, landed_at, body, 0 AS element, false AS corrupt, true AS is_object, t::JSON AS o FROM kinds WHERE kind = 'object'
   UNION ALL
-  SELECT object_key, landed_at, body, u.i - 1 AS element, false AS corrupt, u.e AS o
+  SELECT object_key, landed_at, body, u.i - 1 AS element, false AS corrupt, json_type(u.e) = 'OBJECT' AS is_object,
+    CASE WHEN json_type(u.e) = 'OBJECT' THEN u.e END AS o
   FROM kinds, LATERAL (SELECT unnest(json_extract(t, '$[*]')) AS e, generate_subscripts(json_extract(t, '$[*]'), 1) AS i) u
   WHERE kind = 'array'
   UNION ALL
-  SELECT object_key, landed_at, body, 0, true, NULL FROM kinds WHERE kind = 'corrupt'
+  SELECT object_key, landed_at, body, 0, true, false, NULL FROM kinds WHERE kind = 'corrupt'
 ), txt AS (
-  SELECT object_key, landed_at, body, element, corrupt,
+  SELECT object_key, landed_at, body, element, corrupt, is_object,
     json_extract_string(o, '$."order_id"') AS order_id,
     json_extract_string(o, '$."customer_id"') AS customer_id,
     json_extract_string(o, '$."product_name"') AS product_name,
@@ -30,7 +30,7 @@ WITH lines AS (
     json_extract_string(o, '$."created_at"') AS created_at
   FROM objs
 )
-SELECT object_key, landed_at, body, element, corrupt,
+SELECT object_key, landed_at, body, element, corrupt, is_object,
   order_id AS t_order_id, customer_id AS t_customer_id, product_name AS t_product_name,
   price AS t_price, status AS t_status, created_at AS t_created_at,
   order_id AS order_uuid,

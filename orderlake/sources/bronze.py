@@ -99,10 +99,14 @@ def json_text(body: Column | str = "body") -> Column:
     return F.trim(b, F.lit(_TRIM_CHARS))
 
 
-def _all_null_record(corrupt: Column) -> Column:
-    return F.array(
-        F.struct(*[F.lit(None).cast("string").alias(n) for n in ORDER_FIELDS], corrupt.alias("_corrupt_record"))
-    )
+def _record(fields: Column | None, is_object: bool, corrupt: Column | None = None) -> Column:
+    """One record struct: the six text fields (all NULL when ``fields`` is None), a flag
+    telling whether it came from a JSON object, and the corrupt line text if any."""
+    values = [
+        (fields[n] if fields is not None else F.lit(None).cast("string")).alias(n) for n in ORDER_FIELDS
+    ]
+    corrupt_col = corrupt if corrupt is not None else F.lit(None).cast("string")
+    return F.struct(*values, F.lit(is_object).alias("_object"), corrupt_col.alias("_corrupt_record"))
 
 
 def _raw_number(text: Column, field: str, parsed: Column) -> Column:
@@ -121,32 +125,49 @@ def json_records(lines: DataFrame, exact_numbers: bool = False) -> DataFrame:
     """Parse landed lines into order records with the six fields as text.
 
     Output: every input column, then ``element`` (position within an array line,
-    0 otherwise), the six order fields as text and ``_corrupt_record``.  With
-    ``exact_numbers`` the numeric fields keep their written form.
+    0 otherwise), the six order fields as text, ``_object`` (the record came from
+    a JSON object) and ``_corrupt_record`` (the line's text when the line is
+    neither a JSON object nor an array).  An array element that is not an object
+    gives a record of NULL fields.  With ``exact_numbers`` the numeric fields keep
+    their written form.
     """
-    text = json_text("body")
     struct_t = BRONZE_TEXT_WITH_CORRUPT
-    array_t = T.ArrayType(struct_t)
+
+    def starts(ch: str) -> Column:
+        return F.col("_text").startswith(ch)
+
     parsed = (
         spread_for_parse(lines)
         .where(F.col("body").isNotNull())
-        .withColumn("_text", text)
+        .withColumn("_text", json_text("body"))
         .where(F.col("_text") != "")
-        .withColumn(
-            "_records",
-            F.when(F.col("_text").startswith("{"), F.array(F.from_json("_text", struct_t, _PARSE_OPTIONS)))
-            .when(F.col("_text").startswith("["), F.from_json("_text", array_t, _PARSE_OPTIONS)),
-        )
+        # Each parse runs only for lines of its shape, and in its own projection,
+        # so the optimizer does not copy it into several expressions.
+        .withColumn("_obj", F.when(starts("{"), F.from_json("_text", struct_t, _PARSE_OPTIONS)))
+        .withColumn("_arr", F.when(starts("["), F.from_json("_text", T.ArrayType(struct_t), _PARSE_OPTIONS)))
     )
-    ok = F.col("_records").isNotNull() & ~F.exists("_records", lambda r: r["_corrupt_record"].isNotNull())
+    # Arrays holding something other than objects: rare, so parsed again element by element.
     parsed = parsed.withColumn(
-        "_records", F.when(ok, F.col("_records")).otherwise(_all_null_record(F.col("body")))
+        "_any", F.when(starts("[") & F.col("_arr").isNull(), F.from_json("_text", T.ArrayType(T.StringType())))
+    )
+
+    def element(e: Column) -> Column:
+        obj = F.from_json(e, struct_t, _PARSE_OPTIONS)
+        ok = e.startswith("{") & obj["_corrupt_record"].isNull()
+        return F.when(ok, _record(obj, True)).otherwise(_record(None, False))
+
+    obj_ok = F.col("_obj").isNotNull() & F.col("_obj")["_corrupt_record"].isNull()
+    records = (
+        F.when(obj_ok, F.array(_record(F.col("_obj"), True)))
+        .when(F.col("_arr").isNotNull(), F.transform("_arr", lambda r: _record(r, True)))
+        .when(F.col("_any").isNotNull(), F.transform("_any", element))
+        .otherwise(F.array(_record(None, False, F.col("body"))))
     )
     base_cols = [c for c in lines.columns]
     # posexplode_outer, then dropping the NULL element of an empty array: a plain
     # posexplode makes the optimizer add a size(array) > 0 filter that repeats the
     # whole JSON parse, doubling its cost per line.
-    exploded = parsed.select(*base_cols, "_text", F.posexplode_outer("_records").alias("element", "_r"))
+    exploded = parsed.select(*base_cols, "_text", F.posexplode_outer(records).alias("element", "_r"))
     exploded = exploded.where(F.col("element").isNotNull())
     fields = []
     for name in ORDER_FIELDS:
@@ -154,7 +175,10 @@ def json_records(lines: DataFrame, exact_numbers: bool = False) -> DataFrame:
         if exact_numbers and name in ("customer_id", "price"):
             value = _raw_number(F.col("_text"), name, value)
         fields.append(value.alias(name))
-    return exploded.select(*base_cols, "element", *fields, F.col("_r")["_corrupt_record"].alias("_corrupt_record"))
+    return exploded.select(
+        *base_cols, "element", *fields, F.col("_r")["_object"].alias("_object"),
+        F.col("_r")["_corrupt_record"].alias("_corrupt_record"),
+    )
 
 
 def json_scan(spark: SparkSession, root: str, exact_numbers: bool = True) -> DataFrame:

@@ -84,7 +84,8 @@ def test_json_lines_reader_rules(spark):
             ("cr", None, None, 0),
             ("x1", None, None, 0),
             ("x2", "1", None, 1),
-            (None, None, "[1,2]", 0),
+            (None, None, None, 0),  # [1,2]: one record per element, neither an object
+            (None, None, None, 1),
             (None, None, "null", 0),
             (None, None, None, 0),
             (None, None, "<html><body>502 Bad Gateway</body></html>", 0),
