@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import records as rec
 from orderlake.operators.aggregates import gold
-from orderlake.operators.projections import processing_time, to_silver, typed_records
+from orderlake.operators.projections import to_silver, typed_records
 from orderlake.plans.batch import silver_rows
 from orderlake.session import run_dir
 from orderlake.sources.bronze import json_records, orders_glob_lines, read_landed_lines
-from orderlake.sources.tables import parquet_overwrite, parquet_scan
+from orderlake.sources.tables import parquet_overwrite
 
 UTC = _dt.timezone.utc
 AS_OF = _dt.datetime(2026, 5, 15, tzinfo=UTC)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.casts import cast_timestamp
-from orderlake.functions.money import cents_sum, revenue_total
+from orderlake.functions.money import revenue_total
 from orderlake.functions.wire import encode_json
 from orderlake.plans.batch import silver_from_root
 from orderlake.plans.reference_sql import REVENUE, with_messages
