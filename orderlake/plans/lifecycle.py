@@ -20,7 +20,7 @@ from orderlake.operators.projections import to_silver, typed_records
 from orderlake.plans.batch import silver_rows
 from orderlake.session import run_dir
 from orderlake.sources.bronze import json_records, orders_glob_lines, read_landed_lines
-from orderlake.sources.tables import parquet_overwrite
+from orderlake.sources.tables import is_missing_table, parquet_overwrite
 
 UTC = _dt.timezone.utc
 AS_OF = _dt.datetime(2026, 5, 15, tzinfo=UTC)
@@ -42,8 +42,10 @@ class VersionedTable:
     def current_version(self) -> int | None:
         try:
             log = self.spark.read.parquet(self._log)
-        except Exception:
-            return None
+        except Exception as e:
+            if is_missing_table(e):
+                return None
+            raise
         return log.agg(F.max("version")).first()[0]
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -137,8 +139,10 @@ class IncrementalLoader:
         """The committed high-water mark in epoch microseconds, or None before the first run."""
         try:
             marks = self.spark.read.parquet(self.checkpoint)
-        except Exception:
-            return None
+        except Exception as e:
+            if is_missing_table(e):
+                return None
+            raise
         return marks.agg(F.max("landed_through_us")).first()[0]
 
     def _range_dir(self, lo: int | None, hi: int) -> str:

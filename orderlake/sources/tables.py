@@ -39,3 +39,18 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     if df.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
     return df
+
+
+def is_missing_table(error: Exception) -> bool:
+    """True when ``error`` says a table path does not exist or holds no data files yet.
+
+    Callers treat only this as "nothing written yet"; any other read failure (a
+    storage outage, a permission error) propagates instead of being mistaken
+    for an empty table.
+    """
+    from pyspark.errors import AnalysisException
+
+    if not isinstance(error, AnalysisException):
+        return False
+    text = str(error)
+    return any(k in text for k in ("PATH_NOT_FOUND", "Path does not exist", "UNABLE_TO_INFER_SCHEMA"))

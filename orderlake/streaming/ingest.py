@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.functions.wire import decode_value as _decode
 from orderlake.schemas import MESSAGE, MESSAGE_COLUMNS
 from orderlake.sources.messages import subscribe
+from orderlake.sources.tables import is_missing_table
 
 ID_COLUMNS = ["topic", "partition", "offset"]
 
@@ -63,16 +64,20 @@ def orders_from_messages(messages: DataFrame, keep: list[str] | None = None) ->
 def _has_rows(spark: SparkSession, path: str) -> bool:
     try:
         return not spark.read.text(path).isEmpty()
-    except Exception:
-        return False
+    except Exception as e:
+        if is_missing_table(e):
+            return False
+        raise
 
 
 def _has_committed_files(spark: SparkSession, sink: str) -> bool:
     """True when the sink's commit log lists data files (reading the sink by folder uses the log)."""
     try:
         return len(spark.read.parquet(sink).inputFiles()) > 0
-    except Exception:
-        return False
+    except Exception as e:
+        if is_missing_table(e):
+            return False
+        raise
 
 
 def check_sink_pairing(spark: SparkSession, sink: str, checkpoint: str) -> None:
