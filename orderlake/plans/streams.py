@@ -341,12 +341,13 @@ STREAM_REVENUE_BY_PRODUCT_SQL = with_messages(
   CAST(sum(quantity) AS BIGINT) AS total_quantity FROM messages GROUP BY product_name"""
 )
 
-
+# The payload's event-time column, quoted for DuckDB (timestamp is a keyword).
+_PAYLOAD_TIME = '"timestamp"'
 STREAM_WINDOWED_REVENUE_SQL = with_messages(
     f"""SELECT date_trunc('hour', et) AS window_start, product_name, {REVENUE} AS total_revenue, count(*) AS n_messages
-FROM (SELECT *, {_ts('"timestamp"')} AS et FROM messages) WHERE et IS NOT NULL GROUP BY 1, 2"""
+FROM (SELECT *, {_ts(_PAYLOAD_TIME)} AS et FROM messages) WHERE et IS NOT NULL GROUP BY 1, 2"""
 )
-_EVENT = f"({_ts(chr(34) + 'timestamp' + chr(34))} - INTERVAL 7 HOURS)"
+_EVENT = f"({_ts(_PAYLOAD_TIME)} - INTERVAL 7 HOURS)"
 STREAM_LATE_EVENTS_SQL = with_messages(
     f"""SELECT "partition", "offset", order_id, event_time, log_time, lag_seconds FROM (
   SELECT "partition", "offset", order_id, {_EVENT} AS event_time, log_time,
@@ -361,7 +362,7 @@ WHERE lag IS NOT NULL GROUP BY 1"""
 )
 _MESSAGES_AS_ORDERS = (
     "SELECT 'stream' AS source, order_id, CAST(NULL AS INTEGER) AS customer_id, product_name, price, quantity, "
-    f"CAST(NULL AS VARCHAR) AS status, {_ts(chr(34) + 'timestamp' + chr(34))} AS event_time FROM messages"
+    f"CAST(NULL AS VARCHAR) AS status, {_ts(_PAYLOAD_TIME)} AS event_time FROM messages"
 )
 UNIFIED_ORDERS_SQL = with_messages(
     _with_silver(
