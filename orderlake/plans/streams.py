@@ -260,28 +260,20 @@ def stream_top_products(spark: SparkSession, root: str, n: int = 10) -> DataFram
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "product_name", "n_messages")
 
 
-def silver_compaction(spark: SparkSession, sink: str, target: str, files: int) -> DataFrame:
-    """Rewrite a file sink's committed rows into ``files`` files at ``target``.
+def stream_silver_compaction(spark: SparkSession, root: str, target_rows_per_file: int = 1_000_000) -> DataFrame:
+    """Streaming Silver as readers see it after a compaction, with the stream still appending.
 
-    The sink is read through its commit log, so uncommitted files are left out;
-    the running stream keeps writing to its own sink and checkpoint untouched.
-    ``coalesce`` merges input splits into ``files`` tasks without a shuffle.
+    The ingest drains the topic into its sink, the sink is compacted into a new
+    version, and the result is read back through the compacted view.
     """
-    rows = ingest.read_sink(spark, sink)
-    rows.coalesce(files).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
-
+    from orderlake.streaming.maintenance import CompactedSink
 
-def stream_silver_compaction(spark: SparkSession, root: str, target_rows_per_file: int = 1_000_000) -> DataFrame:
-    """Streaming Silver compacted into few large files, rows unchanged."""
     base = run_dir(spark, "stream_silver_compaction")
-    q = ingest.stream_to_silver(
-        spark, message_stream(spark, root), f"{base}/sink", f"{base}/checkpoint"
-    )
+    q = ingest.stream_to_silver(spark, message_stream(spark, root), f"{base}/sink", f"{base}/checkpoint")
     _drain(q)
-    n = ingest.read_sink(spark, f"{base}/sink").count()
-    files = max(1, -(-n // target_rows_per_file))
-    return silver_compaction(spark, f"{base}/sink", f"{base}/compacted", files).select(*MESSAGE_COLUMNS)
+    compacted = CompactedSink(spark, f"{base}/sink", f"{base}/compacted")
+    compacted.compact(target_rows_per_file)
+    return compacted.read().select(*MESSAGE_COLUMNS)
 
 
 def sink_audit(messages: DataFrame, sink_rows: DataFrame) -> DataFrame:

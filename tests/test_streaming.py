@@ -158,3 +158,28 @@ def test_dedup_keeps_one_input_row_per_id(spark, sf001):
     cond = [out[c].eqNullSafe(rows[c]) for c in cols]
     matched = out.join(rows, cond, "left_semi").count()
     assert matched == out.count()
+
+
+def test_compaction_swaps_atomically_and_stream_keeps_appending(spark):
+    from orderlake.streaming.maintenance import CompactedSink
+
+    base = tempfile.mkdtemp(prefix="orderlake-compact-")
+    landing, sink, ck = f"{base}/landing", f"{base}/sink", f"{base}/ck"
+    msg = '{"order_id":"o%d","price":1.0}'
+    for i in range(4):  # four micro-batches, four small files
+        _land(spark, landing, [msg % i], i)
+        ingest.run_to_end(ingest.stream_to_silver(spark, envelope_stream(spark, landing, 1), sink, ck))
+    view = CompactedSink(spark, sink, f"{base}/compacted")
+    before = sorted(r.order_id for r in view.read().collect())
+    view.compact()
+    after = sorted(r.order_id for r in view.read().collect())
+    assert before == after == ["o0", "o1", "o2", "o3"]
+    assert len(spark.read.parquet(f"{base}/compacted/v000000/segment").inputFiles()) == 1
+    _land(spark, landing, [msg % 4], 4)
+    ingest.run_to_end(ingest.stream_to_silver(spark, envelope_stream(spark, landing, 1), sink, ck))
+    assert sorted(r.order_id for r in view.read().collect()) == ["o0", "o1", "o2", "o3", "o4"]
+    view.compact()
+    assert view.current_version() == 1
+    assert sorted(r.order_id for r in view.read().collect()) == ["o0", "o1", "o2", "o3", "o4"]
+    # The second compaction wrote only the row the stream added after the first.
+    assert spark.read.parquet(f"{base}/compacted/v000001/segment").count() == 1
