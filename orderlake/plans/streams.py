@@ -229,18 +229,26 @@ def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """
     base = run_dir(spark, "stream_quarantine")
     src = message_stream(spark, root)
-    bad = bad_messages(src).select("partition", "offset", "reason", "value", "timestamp")
-    decoded = subscribe(src).select(
-        "value", ingest.parse_payload(F.col("value").cast("string")).alias("data")
-    )
+    return start_quarantine_split(spark, src, f"{base}/silver", f"{base}/quarantine", base)[1]
+
+
+def start_quarantine_split(
+    spark: SparkSession, messages: DataFrame, silver: str, quarantine: str, checkpoints: str
+) -> tuple[DataFrame, DataFrame]:
+    """Run the split ingest to the end; returns (Silver rows, quarantined messages) as stored."""
+    bad = bad_messages(messages).select("partition", "offset", "reason", "value", "timestamp")
+    decoded = subscribe(messages).select("value", ingest.parse_payload(F.col("value").cast("string")).alias("data"))
     good = decoded.where(sagg.bad_message_reason(F.col("value"), F.col("data")).isNull()).select(
         *[F.col("data")[n].alias(n) for n in MESSAGE_COLUMNS]
     )
-    q1 = ingest.start_parquet_sink(spark, bad, f"{base}/quarantine", f"{base}/checkpoint_quarantine")
-    q2 = ingest.start_parquet_sink(spark, good, f"{base}/silver", f"{base}/checkpoint_silver")
+    q1 = ingest.start_parquet_sink(spark, bad, quarantine, f"{checkpoints}/checkpoint_quarantine")
+    q2 = ingest.start_parquet_sink(spark, good, silver, f"{checkpoints}/checkpoint_silver")
     _drain(q1)
     _drain(q2)
-    return ingest.read_sink(spark, f"{base}/quarantine").select("partition", "offset", "reason", "value", "timestamp")
+    return (
+        ingest.read_sink(spark, silver).select(*MESSAGE_COLUMNS),
+        ingest.read_sink(spark, quarantine).select("partition", "offset", "reason", "value", "timestamp"),
+    )
 
 
 def stream_ingest_rate(spark: SparkSession, root: str) -> DataFrame:

@@ -183,3 +183,16 @@ def test_compaction_swaps_atomically_and_stream_keeps_appending(spark):
     assert sorted(r.order_id for r in view.read().collect()) == ["o0", "o1", "o2", "o3", "o4"]
     # The second compaction wrote only the row the stream added after the first.
     assert spark.read.parquet(f"{base}/compacted/v000001/segment").count() == 1
+
+
+def test_quarantine_and_silver_hold_every_message_once(spark, sf001):
+    base = tempfile.mkdtemp(prefix="orderlake-quarantine-")
+    from orderlake.sources.messages import message_stream, message_table, subscribe
+
+    silver, quarantine = streams.start_quarantine_split(
+        spark, message_stream(spark, sf001), f"{base}/silver", f"{base}/quarantine", base
+    )
+    n_orders = subscribe(message_table(spark, sf001)).count()
+    assert silver.count() + quarantine.count() == n_orders
+    assert quarantine.select("partition", "offset").distinct().count() == quarantine.count()
+    assert silver.where(F.col("order_id").isNull() | F.col("price").isNull()).count() == 0
