@@ -10,12 +10,14 @@ Rules, those of a JSON Lines reader:
   * only objects whose key matches ``orders/*.json`` are read (one level under
     ``orders/``, lower-case ``.json``);
   * blank lines give nothing;
-  * a line holding a JSON array of objects gives one record per element;
+  * a line holding a JSON array gives one record per element (all NULL fields for
+    an element that is not an object);
   * any other line gives one record: its fields if it is a JSON object (a leading
     byte-order mark and surrounding white space ignored), else all NULL with the
     line's text in ``_corrupt_record``.
 
-Parsing is one ``from_json`` per line, JVM-side; nothing leaves the executors.
+Parsing is one ``from_json`` per object line (arrays, rare, take more), JVM-side;
+nothing leaves the executors.
 """
 
 from __future__ import annotations
