@@ -37,7 +37,7 @@ def kafka_source_table(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "kafka_source")
     stream = subscribe(message_stream(spark, root))
     _drain(ingest.start_parquet_sink(spark, stream, f"{base}/sink", f"{base}/checkpoint"))
-    return ingest.read_sink(spark, f"{base}/sink").select(*ENVELOPE_COLUMNS)
+    return ingest.read_sink(spark, f"{base}/sink", ENVELOPE).select(*ENVELOPE_COLUMNS)
 
 
 def decode_value_table(spark: SparkSession, root: str) -> DataFrame:
@@ -66,14 +66,14 @@ def stream_to_silver_table(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "stream_to_silver")
     q = ingest.stream_to_silver(spark, message_stream(spark, root), f"{base}/sink", f"{base}/checkpoint")
     _drain(q)
-    return ingest.read_sink(spark, f"{base}/sink").select(*MESSAGE_COLUMNS)
+    return ingest.read_sink(spark, f"{base}/sink", MESSAGE).select(*MESSAGE_COLUMNS)
 
 
 def stream_parquet_sink_table(spark: SparkSession, root: str) -> DataFrame:
     """All topics, all envelope columns, appended to a Parquet sink and read back by folder."""
     base = run_dir(spark, "stream_parquet_sink")
     _drain(ingest.start_parquet_sink(spark, message_stream(spark, root), f"{base}/sink", f"{base}/checkpoint"))
-    return ingest.read_sink(spark, f"{base}/sink").select(*ENVELOPE_COLUMNS)
+    return ingest.read_sink(spark, f"{base}/sink", ENVELOPE).select(*ENVELOPE_COLUMNS)
 
 
 def stream_append_table(spark: SparkSession, root: str, trigger: dict | None = None) -> DataFrame:
@@ -81,7 +81,7 @@ def stream_append_table(spark: SparkSession, root: str, trigger: dict | None = N
     base = run_dir(spark, "stream_append")
     rows = ingest.orders_from_messages(message_stream(spark, root), keep=["partition", "offset"])
     _drain(ingest.start_parquet_sink(spark, rows, f"{base}/sink", f"{base}/checkpoint", trigger))
-    return ingest.read_sink(spark, f"{base}/sink").select("partition", "offset", *MESSAGE_COLUMNS)
+    return ingest.read_sink(spark, f"{base}/sink", rows.schema).select("partition", "offset", *MESSAGE_COLUMNS)
 
 
 def stream_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -155,10 +155,11 @@ def unified_revenue_by_product(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _run_update_log(spark: SparkSession, label: str, aggregated: DataFrame) -> str:
+def _run_update_log(spark: SparkSession, label: str, aggregated: DataFrame):
+    """Drain an aggregate into an update log; returns the log's path and row schema."""
     base = run_dir(spark, label)
     _drain(start_update_log(aggregated, f"{base}/log", f"{base}/checkpoint"))
-    return f"{base}/log"
+    return f"{base}/log", aggregated.schema
 
 
 def _orders_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -167,23 +168,23 @@ def _orders_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_revenue_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Final per-product revenue, messages and quantity of a stateful stream aggregate."""
-    log = _run_update_log(spark, "stream_revenue_by_product", sagg.revenue_by_product(_orders_stream(spark, root)))
-    latest = read_latest(spark, log, ["product_name"], ["product_name", "cents", "n_messages", "total_quantity"])
+    log, schema = _run_update_log(spark, "stream_revenue_by_product", sagg.revenue_by_product(_orders_stream(spark, root)))
+    latest = read_latest(spark, log, ["product_name"], ["product_name", "cents", "n_messages", "total_quantity"], schema)
     return sagg.finish_revenue(latest).select("product_name", "total_revenue", "n_messages", "total_quantity")
 
 
 def stream_windowed_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Final revenue per product and hourly event-time window, late events included."""
-    log = _run_update_log(spark, "stream_windowed_revenue", sagg.windowed_revenue(_orders_stream(spark, root)))
+    log, schema = _run_update_log(spark, "stream_windowed_revenue", sagg.windowed_revenue(_orders_stream(spark, root)))
     cols = ["window_start", "product_name", "cents", "n_messages"]
-    latest = read_latest(spark, log, ["window_start", "product_name"], cols)
+    latest = read_latest(spark, log, ["window_start", "product_name"], cols, schema)
     return sagg.finish_revenue(latest).select("window_start", "product_name", "total_revenue", "n_messages")
 
 
 def stream_dedup_orders(spark: SparkSession, root: str) -> DataFrame:
     """One row per order id from a deduplicating stream, folded from its update log."""
-    log = _run_update_log(spark, "stream_dedup_orders", sagg.dedup_orders(_orders_stream(spark, root)))
-    return read_latest(spark, log, ["order_id"], MESSAGE_COLUMNS)
+    log, schema = _run_update_log(spark, "stream_dedup_orders", sagg.dedup_orders(_orders_stream(spark, root)))
+    return read_latest(spark, log, ["order_id"], MESSAGE_COLUMNS, schema)
 
 
 def _parsed_with_log_time(messages: DataFrame) -> DataFrame:
@@ -246,23 +247,23 @@ def start_quarantine_split(
     _drain(q1)
     _drain(q2)
     return (
-        ingest.read_sink(spark, silver).select(*MESSAGE_COLUMNS),
-        ingest.read_sink(spark, quarantine).select("partition", "offset", "reason", "value", "timestamp"),
+        ingest.read_sink(spark, silver, good.schema).select(*MESSAGE_COLUMNS),
+        ingest.read_sink(spark, quarantine, bad.schema).select("partition", "offset", "reason", "value", "timestamp"),
     )
 
 
 def stream_ingest_rate(spark: SparkSession, root: str) -> DataFrame:
     """Final messages and bytes per UTC minute of log time on the order topic."""
     rate = sagg.ingest_rate(subscribe(message_stream(spark, root)))
-    log = _run_update_log(spark, "stream_ingest_rate", rate)
-    return read_latest(spark, log, ["minute"], ["minute", "n_messages", "n_bytes"])
+    log, schema = _run_update_log(spark, "stream_ingest_rate", rate)
+    return read_latest(spark, log, ["minute"], ["minute", "n_messages", "n_bytes"], schema)
 
 
 def stream_top_products(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The ``n`` products with most messages on the stream, ranked."""
     counts = sagg.product_message_counts(_orders_stream(spark, root))
-    log = _run_update_log(spark, "stream_top_products", counts)
-    final = read_latest(spark, log, ["product_name"], ["product_name", "n_messages"])
+    log, schema = _run_update_log(spark, "stream_top_products", counts)
+    final = read_latest(spark, log, ["product_name"], ["product_name", "n_messages"], schema)
     order = [F.col("n_messages").desc(), F.col("product_name").asc()]
     top = final.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "product_name", "n_messages")

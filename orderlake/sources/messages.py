@@ -43,11 +43,21 @@ def message_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def message_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The stored topic copy as a file stream with the envelope schema, all topics."""
-    reader = spark.readStream.schema(ENVELOPE).option("pathGlobFilter", f"{MESSAGE_TABLE}.parquet")
+    """The stored topic copy as a file stream with the envelope schema, all topics.
+
+    The table may be a folder of part files (as Spark writes tables), read as the
+    stream's folder, or a single file, read from its parent folder through a file
+    name filter, since a file stream source lists a folder.
+    """
+    path = table_path(root, MESSAGE_TABLE)
+    files = spark.read.parquet(path).inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{MESSAGE_TABLE}.parquet")
+    reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    if single_file:
+        return reader.option("pathGlobFilter", f"{MESSAGE_TABLE}.parquet").parquet(root)
+    return reader.parquet(path)
 
 
 def envelope_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -132,9 +132,17 @@ def stream_to_silver(
     return start_parquet_sink(spark, orders_from_messages(messages, keep), sink, checkpoint, trigger)
 
 
-def read_sink(spark: SparkSession, sink: str) -> DataFrame:
-    """A file sink read by its folder, so only files of committed batches are seen."""
-    return spark.read.parquet(sink)
+def read_sink(spark: SparkSession, sink: str, schema=None) -> DataFrame:
+    """A file sink read by its folder, so only files of committed batches are seen.
+
+    A sink with no data files yet gives an empty table when ``schema`` is known.
+    """
+    try:
+        return spark.read.parquet(sink)
+    except Exception as e:
+        if schema is not None and is_missing_table(e):
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.sources.tables import is_missing_table
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -35,13 +37,19 @@ def start_update_log(
     )
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
+def read_latest(spark: SparkSession, path: str, keys: list[str], columns: list[str], schema=None) -> DataFrame:
     """The latest value of every group in an update log: its row from the highest batch.
 
     ``max_by`` over the batch id is an aggregate combined map-side, so folding a
-    long log costs one partial row per key and task.
+    long log costs one partial row per key and task.  A log with no batches yet
+    gives an empty table when the row ``schema`` is known.
     """
-    log = spark.read.parquet(path)
+    try:
+        log = spark.read.parquet(path)
+    except Exception as e:
+        if schema is None or not is_missing_table(e):
+            raise
+        return spark.createDataFrame([], schema).select(*columns)
     values = [c for c in columns if c not in keys]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH_COLUMN)).alias("_v")

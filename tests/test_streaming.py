@@ -196,3 +196,14 @@ def test_quarantine_and_silver_hold_every_message_once(spark, sf001):
     assert silver.count() + quarantine.count() == n_orders
     assert quarantine.select("partition", "offset").distinct().count() == quarantine.count()
     assert silver.where(F.col("order_id").isNull() | F.col("price").isNull()).count() == 0
+
+
+def test_stream_jobs_read_folder_tables_and_empty_topics(spark):
+    base = tempfile.mkdtemp(prefix="orderlake-folder-")
+    env = _envelope(spark, [m[0] for m in MESSAGES])
+    env.repartition(3).write.parquet(f"{base}/order_messages.parquet")  # a table stored as a folder of parts
+    assert streams.stream_to_silver_table(spark, base).count() == len(MESSAGES)
+    empty = tempfile.mkdtemp(prefix="orderlake-empty-")
+    env.where("false").write.parquet(f"{empty}/order_messages.parquet")
+    assert streams.stream_to_silver_table(spark, empty).count() == 0
+    assert streams.stream_revenue_by_product(spark, empty).count() == 0
