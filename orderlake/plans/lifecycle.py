@@ -77,8 +77,7 @@ def delete_customer(spark: SparkSession, silver_table: VersionedTable, gold_path
     """Rewrite Silver without ``customer``'s rows and rebuild Gold from it; returns the new Silver."""
     current = silver_table.read()
     kept = current.where(F.col("customer_id").isNull() | (F.col("customer_id") != customer))
-    silver_table.commit(kept)
-    new = silver_table.read()
+    new = silver_table.read(silver_table.commit(kept))
     parquet_overwrite(gold(new), gold_path)
     return new
 
@@ -113,9 +112,9 @@ def silver_upsert_merge(spark: SparkSession, root: str, cutoff: _dt.datetime = M
     recs = typed_records(json_records(orders_glob_lines(read_landed_lines(spark, root))), ["object_key", "landed_at", "body", "element"])
     before = recs.where(F.col("landed_at") < F.lit(cutoff))
     after = recs.where(F.col("landed_at") >= F.lit(cutoff))
-    table.commit(rec.latest_records(before).select(*KEYED_COLUMNS))
-    table.commit(merge_latest(table.read(), after))
-    return table.read().select(*rec.LATEST_COLUMNS)
+    first = table.commit(rec.latest_records(before).select(*KEYED_COLUMNS))
+    merged = table.commit(merge_latest(table.read(first), after))
+    return table.read(merged).select(*rec.LATEST_COLUMNS)
 
 
 class IncrementalLoader:
