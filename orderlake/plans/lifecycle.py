@@ -167,15 +167,21 @@ class IncrementalLoader:
         self.commit(upper_us)
 
     def read(self) -> DataFrame:
-        """Silver rows of committed runs only."""
+        """Silver rows of committed runs only.
+
+        A committed run is the range between two consecutive committed marks, so
+        a folder left by an interrupted attempt with another bound is never read.
+        The marks, one per run, are read on the driver.
+        """
         from orderlake.schemas import SILVER
 
-        mark = self.mark()
-        if mark is None:
+        if self.mark() is None:
             return self.spark.createDataFrame([], SILVER)
+        marks = sorted(r[0] for r in self.spark.read.parquet(self.checkpoint).distinct().collect())
+        lows = [None] + marks[:-1]
+        committed = [self._range_dir(lo, hi).rsplit("range=", 1)[1] for lo, hi in zip(lows, marks)]
         stored = self.spark.read.parquet(self.silver_root)
-        hi = F.regexp_extract(F.col("range"), r"_([0-9]+)$", 1)
-        return stored.where(hi <= F.lit(f"{mark:020d}")).select(*[f.name for f in SILVER.fields])
+        return stored.where(F.col("range").isin(committed)).select(*[f.name for f in SILVER.fields])
 
 
 def incremental_bronze_to_silver(spark: SparkSession, root: str, runs: int = 4) -> DataFrame:

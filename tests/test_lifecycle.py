@@ -110,3 +110,15 @@ def test_quarantine_partitions_every_record(spark, sf0001):
     reasons = recs.select(lifecycle.rec.quarantine_reason().alias("r"))
     assert quarantine.count() == reasons.where(F.col("r").isNotNull()).count()
     assert set(r.reason for r in quarantine.collect()) <= {"not_object", "no_order_id", "bad_price", "bad_created_at"}
+
+
+def test_incremental_ignores_an_attempt_with_another_bound(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="orderlake-inc-")
+    lines = read_landed_lines(spark, sf0001)
+    us = sorted(r[0] for r in lines.select(F.unix_micros("landed_at")).distinct().collect())
+    loader = lifecycle.IncrementalLoader(spark, f"{base}/silver", f"{base}/ck")
+    loader.write_run(lines, us[len(us) // 3])  # interrupted before its commit
+    loader.run(lines, us[len(us) // 2])  # the retry takes a later bound
+    loader.run(lines, us[-1])
+    full = batch.silver_from_root(spark, sf0001)
+    assert _multiset(loader.read(), SILVER_TYPED) == _multiset(full, SILVER_TYPED)
