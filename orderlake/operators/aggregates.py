@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from orderlake.functions.money import counted_price, counts_as_price, revenue_total
 
 DEFAULT_GRAIN = "day"
+# Calendar grains of date_trunc; any other text would silently give NULL periods.
+GRAINS = ("year", "quarter", "month", "week", "day", "hour", "minute", "second")
 
 
 def _cols(keys: str | Column | list) -> list:
@@ -65,6 +67,8 @@ def period_start(ts: Column | str, grain: str = DEFAULT_GRAIN) -> Column:
     ``date_trunc`` works in the session zone, so the instant is moved to UTC wall
     time, truncated and moved back; the result is the same in any session zone.
     """
+    if grain not in GRAINS:
+        raise ValueError(f"grain must be one of {', '.join(GRAINS)}, not {grain!r}")
     t = F.col(ts) if isinstance(ts, str) else ts
     wall = F.to_utc_timestamp(t, F.current_timezone())
     return F.from_utc_timestamp(F.date_trunc(grain, wall), F.current_timezone())

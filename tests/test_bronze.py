@@ -121,3 +121,13 @@ def test_only_orders_glob_objects_are_read(spark):
 def test_processing_stamp_is_one_value(spark):
     silver = silver_rows(lines_df(spark, WELL_FORMED))
     assert silver.agg(F.countDistinct("processed_at")).first()[0] == 1
+
+
+def test_unknown_grain_is_refused(spark):
+    import pytest
+
+    silver = silver_rows(lines_df(spark, WELL_FORMED))
+    with pytest.raises(ValueError):
+        revenue_by_time(silver, "fortnight")
+    weeks = revenue_by_time(silver, "week").collect()
+    assert [as_utc(r.period) for r in weeks] == [utc(2026, 3, 30)]  # Monday of that ISO week
