@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.aggregates import normalised_status
+from orderlake.operators.aggregates import normalised_status, period_start
 
 TYPED = ["order_uuid", "customer_id", "product_name", "price", "status", "created_at"]
 LATEST_COLUMNS = TYPED + ["landed_at"]
@@ -111,8 +111,6 @@ def late_orders(records: DataFrame, late_seconds: int = 3600, producer_offset_ho
     ``created_at`` holds the producers' wall time (UTC+``producer_offset_hours``)
     read as UTC, so the instant is ``created_at`` minus the offset.
     """
-    from orderlake.operators.aggregates import period_start
-
     offset_us = producer_offset_hours * 3600 * 1_000_000
     lag = F.expr(f"(unix_micros(landed_at) - unix_micros(created_at) + {offset_us}) div 1000000")
     r = records.where(F.col("created_at").isNotNull()).select(

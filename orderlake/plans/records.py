@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import quality
 from orderlake.operators import records as rec
-from orderlake.operators.projections import typed_records
+from orderlake.operators.projections import processing_time, typed_fields, typed_records
 from orderlake.sources.bronze import json_records, orders_glob_lines, read_landed_lines
 from orderlake.plans.reference_sql import NORM_STATUS as _NS
 from orderlake.plans.reference_sql import with_silver
+from orderlake.session import run_dir
 
 KEEP = ["object_key", "landed_at", "body", "element"]
 
@@ -27,8 +28,7 @@ def latest_order_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 _PRECEDENCE_SQL = (
-    "landed_at DESC, coalesce(upper(trim(status, ' \t\n\r' || chr(11) || chr(12))) IN ('COMPLETED','CANCELLED'), false) DESC, "
-    "object_key DESC, body DESC, element DESC"
+    f"landed_at DESC, coalesce({_NS} IN ('COMPLETED','CANCELLED'), false) DESC, object_key DESC, body DESC, element DESC"
 )
 
 LATEST_ORDER_STATE_SQL = with_silver(
@@ -63,9 +63,6 @@ def bronze_quarantine(spark: SparkSession, root: str) -> DataFrame:
     ``silver`` or ``quarantine``), so every record lands exactly once and the
     split commits as one write.
     """
-    from orderlake.operators.projections import processing_time
-    from orderlake.session import run_dir
-
     r = records(spark, root).withColumn("reason", rec.quarantine_reason())
     lane = F.when(F.col("reason").isNull(), F.lit("silver")).otherwise(F.lit("quarantine"))
     out = r.select(
@@ -102,8 +99,6 @@ FROM (SELECT landed_at, CAST(trunc((epoch_us(landed_at) - epoch_us(created_at) +
 def _text_and_typed(spark: SparkSession, root: str) -> DataFrame:
     parsed = json_records(orders_glob_lines(read_landed_lines(spark, root)).select("body"))
     text_cols = [F.col(n).alias(f"t_{n}") for n in ["order_id", "customer_id", "product_name", "price", "status", "created_at"]]
-    from orderlake.operators.projections import typed_fields
-
     return parsed.select(*text_cols, *typed_fields(), "_corrupt_record")
 
 

@@ -9,7 +9,7 @@ the tables; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import cents_sum
@@ -17,6 +17,7 @@ from orderlake.operators import aggregates as agg
 from orderlake.operators.ranking import revenue_order, sort_revenue, top_customers, top_per_group, top_products
 from orderlake.plans.batch import silver_from_root
 from orderlake.plans.reference_sql import CENTS, ORDERS, REVENUE, with_silver
+from orderlake.plans.reference_sql import NORM_STATUS as _NORM_STATUS
 
 
 def silver(spark: SparkSession, root: str) -> DataFrame:
@@ -141,7 +142,6 @@ def completed_revenue_by_product(spark: SparkSession, root: str) -> DataFrame:
     return agg.completed_revenue_by_product(silver(spark, root))
 
 
-_NORM_STATUS = "upper(trim(status, ' \t\n\r' || chr(11) || chr(12)))"
 COMPLETED_REVENUE_BY_PRODUCT_SQL = with_silver(
     f"SELECT product_name, {REVENUE} AS total_revenue, {ORDERS} AS total_orders FROM silver "
     f"WHERE {_NORM_STATUS} = 'COMPLETED' GROUP BY product_name"
@@ -224,8 +224,6 @@ def cumulative_revenue_by_day(spark: SparkSession, root: str) -> DataFrame:
     its single ordered partition holds days, not orders.  Sums stay exact
     decimals until the final cast.
     """
-    from pyspark.sql import Window
-
     daily = _daily_cents(spark, root)
     w = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = F.sum(F.coalesce(F.col("cents"), F.lit(0))).over(w)
