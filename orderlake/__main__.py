@@ -3,6 +3,7 @@
     python -m orderlake bronze-to-silver --bronze s3a://lake/orders --silver s3a://lake/silver/orders
     python -m orderlake silver-to-gold --silver s3a://lake/silver/orders --gold s3a://lake/gold/revenue
     python -m orderlake report --gold s3a://lake/gold/revenue --top 20
+    python -m orderlake gold-by-time --silver s3a://lake/silver/orders --out s3a://lake/gold/revenue_by_day --grain day
     python -m orderlake full-refresh --bronze s3a://lake/orders --silver ... --gold ...
     python -m orderlake stream-to-silver --kafka broker:9092 --topic orders --sink ... --checkpoint ...
 
@@ -43,6 +44,10 @@ def main(argv: list[str] | None = None) -> int:
     g = sub.add_parser("silver-to-gold", help="revenue and order count per product (overwrite)")
     g.add_argument("--silver", required=True)
     g.add_argument("--gold", required=True)
+    t = sub.add_parser("gold-by-time", help="revenue and order count per UTC period of a Silver table (overwrite)")
+    t.add_argument("--silver", required=True)
+    t.add_argument("--out", required=True)
+    t.add_argument("--grain", default="day", help="year, quarter, month, week, day, hour, minute or second")
     r = sub.add_parser("report", help="print the top products of a Gold table")
     r.add_argument("--gold", required=True)
     r.add_argument("--top", type=int, default=20)
@@ -68,6 +73,11 @@ def main(argv: list[str] | None = None) -> int:
         _silver(spark, args)
     elif args.job == "silver-to-gold":
         batch.silver_to_gold(spark, args.silver, args.gold)
+    elif args.job == "gold-by-time":
+        from orderlake.operators.aggregates import revenue_by_time
+        from orderlake.sources.tables import parquet_overwrite
+
+        parquet_overwrite(revenue_by_time(spark.read.parquet(args.silver), args.grain), args.out)
     elif args.job == "report":
         batch.revenue_report(spark, args.gold, args.top).show(args.top, truncate=False)
     elif args.job == "full-refresh":
