@@ -83,7 +83,9 @@ class UnitEncoder:
         return [b"".join(map(self.known.__getitem__, units)) for units in split]
 
 
-unit_encoder = lru_cache(1)(UnitEncoder)
+@lru_cache(1)
+def unit_encoder(ranks: bytes) -> UnitEncoder:
+    return UnitEncoder(ranks)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
