@@ -19,7 +19,7 @@ import itertools
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.store import read_table, stored
@@ -32,9 +32,9 @@ BLOCK = 1024
 EDGE = 1e-9
 
 
-def word_count(text) -> F.Column:
+def word_count(text: str = "text") -> Column:
     """Number of runs of characters other than ASCII white space; null: 0."""
-    bare = F.expr(r"btrim(text, ' \t\n\u000b\f\r')") if text is None else text
+    bare = F.expr(rf"btrim({text}, ' \t\n\u000b\u000c\r')")
     return F.when(bare != "", F.size(F.split(bare, r"[\x20\x09-\x0D]+"))).otherwise(0).cast("long")
 
 
@@ -139,7 +139,7 @@ def mixed_documents(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SH
     and ``taken`` their product. Every input row gets a row, repeated rows too.
     """
     sizes = stored(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"),
-                               word_count(F.expr(r"btrim(text, ' \t\n\u000b\f\r')")).alias("size")), "mix-sizes")
+                               word_count().alias("size")), "mix-sizes")
     targets = stored(source_targets(sizes, weights, share), "mix-targets")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rates = targets.withColumn("_rate", ratio).withColumn("_whole", F.floor(F.col("_rate") + EDGE))

@@ -1,7 +1,7 @@
 """Whole texts as numpy arrays: words and their hashes without per-word Python work.
 
 Tasks receive Arrow batches; :func:`text_chunks` cuts each batch into chunks of
-a few megabytes (a longer text forms a chunk alone), which bounds the memory of
+about a megabyte (a longer text forms a chunk alone), which bounds the memory of
 the numpy temporaries whatever the batch holds.
 """
 
@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 # Words are runs of bytes other than space, tab, \n, \v, \f and \r.
 SEPARATORS = np.zeros(256, bool)
 SEPARATORS[[32, 9, 10, 11, 12, 13]] = True
