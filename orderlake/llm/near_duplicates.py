@@ -72,7 +72,7 @@ def dart_signatures(elements: np.ndarray, text: np.ndarray, texts: int) -> np.nd
             elements, text, need = elements[reached], text[reached], need[reached]
         if not len(elements):
             break
-        seeds = mix(elements + np.uint64(cell + 1) * _STEP)
+        seeds = mix(elements + np.uint64((cell + 1) * int(_STEP) & (1 << 64) - 1))
         numbers = np.searchsorted(dart_numbers(high - low), seeds & LOW, "right")
         hit = np.flatnonzero(numbers)
         numbers = numbers[hit]

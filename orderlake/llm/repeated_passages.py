@@ -8,7 +8,8 @@ neighbouring windows share one, so they travel as one short run of text.
 
 1. Leading tokens that occur once cannot lead a repeated window. They are sorted
    out by a bitmap of fixed size; more text than it can tell apart means more runs
-   to compare, never other results.
+   to compare, never other results. A second bitmap names the tokens whose runs
+   differ; only those runs travel with their text.
 2. Runs are reduced to the first document of each distinct run, before and after
    the shuffle, so a passage that many documents share is one row.
 3. Sampled splitters range-partition the runs by leading token. Equal tokens never
@@ -38,6 +39,7 @@ REACH = SPAN - TOKEN + 1
 FILTER_BITS = 27
 BLOCK_BITS = 10
 NO_ID = (1 << 63) - 1
+LOW = np.uint64(0xFFFFFFFF)
 
 
 @dataclass
@@ -48,6 +50,10 @@ class Runs:
     starts: np.ndarray
     counts: np.ndarray
 
+    def contents(self, hasher: SpanHasher) -> np.ndarray:
+        """Hashes of the runs' whole texts."""
+        return hasher(self.starts, self.starts + self.counts + SPAN - 1)
+
     def where(self, keep: np.ndarray) -> Runs:
         return Runs(self.tokens[keep], self.starts[keep], self.counts[keep])
 
@@ -68,7 +74,7 @@ def window_runs(chunk: TextChunk, hasher: SpanHasher) -> Runs:
     windows = np.flatnonzero(np.arange(len(least)) + SPAN <= stops)
     if not len(windows):
         return Runs(least[:0], windows, windows)
-    own = least[windows]
+    own = mix(least[windows])  # the smallest hashes are crowded; mixed again they fill all bits
     new = np.r_[True, (own[1:] != own[:-1]) | (windows[1:] != windows[:-1] + 1)]
     first = np.flatnonzero(new)
     counts = np.diff(np.r_[first, len(windows)])
@@ -87,38 +93,47 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def leading_token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Leading tokens of all runs, packed in blocks by their first bits."""
+    """32 more bits of each run's leading token and 32 of its content, packed in blocks by the token's first bits."""
     for batch in batches:
-        tokens = [window_runs(c, SpanHasher(c.data)).tokens for c in text_chunks(batch.column(0))]
-        tokens = np.sort(np.concatenate(tokens)) if tokens else np.zeros(0, np.uint64)
-        blocks = tokens >> np.uint64(64 - BLOCK_BITS)
-        cuts = np.searchsorted(blocks, np.arange((1 << BLOCK_BITS) + 1))
-        rest = (tokens << np.uint64(BLOCK_BITS)).astype(">u8").view(np.uint8).reshape(-1, 8)[:, :6]
+        packed = [np.zeros(0, np.uint64)]
+        blocks = [np.zeros(0, np.uint64)]
+        for chunk in text_chunks(batch.column(0)):
+            hasher = SpanHasher(chunk.data)
+            runs = window_runs(chunk, hasher)
+            blocks.append(runs.tokens >> np.uint64(64 - BLOCK_BITS))
+            packed.append(((runs.tokens << np.uint64(BLOCK_BITS)) & ~LOW) | (runs.contents(hasher) & LOW))
+        block = np.concatenate(blocks)
+        order = np.argsort(block, kind="stable")
+        rest = np.concatenate(packed)[order]
+        cuts = np.searchsorted(block[order], np.arange((1 << BLOCK_BITS) + 1))
         full = np.flatnonzero(np.diff(cuts))
         yield pa.RecordBatch.from_arrays(
             [pa.array(full, pa.int32()), pa.array([rest[cuts[b]:cuts[b + 1]].tobytes() for b in full], pa.binary())],
-            names=["block", "tokens"])
+            names=["block", "runs"])
 
 
 def repeated_bits(key: tuple, table: pa.Table) -> pa.Table:
-    """The bitmap of one block: a bit for each leading token that occurs twice or more."""
-    packed = np.frombuffer(b"".join(table.column("tokens").to_pylist()), np.uint8).reshape(-1, 6)
-    wide = np.zeros((len(packed), 8), np.uint8)
-    wide[:, :6] = packed
-    values = np.sort(wide.view(">u8").ravel().astype(np.uint64))
-    bits = np.zeros(1 << (FILTER_BITS - BLOCK_BITS), np.uint8)
-    bits[values[1:][values[1:] == values[:-1]] >> np.uint64(64 - FILTER_BITS + BLOCK_BITS)] = 1
-    return pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
-
-
-def repeated_tokens(texts: DataFrame) -> bytes:
-    """The bitmap of leading tokens that occur twice or more: 16 MB for any corpus."""
-    blocks = texts.select("text").mapInArrow(leading_token_blocks, "block int, tokens binary")
+    """The bitmaps of one block: tokens that occur again, and those that occur in different runs."""
+    runs = np.sort(np.frombuffer(b"".join(table.column("runs").to_pylist()), np.uint64))
+    slots = (runs >> np.uint64(64 - FILTER_BITS + BLOCK_BITS)).astype(np.int64)
+    again = runs[1:] >> np.uint64(32) == runs[:-1] >> np.uint64(32)
+    maps = []
+    for found in (again, again & (runs[1:] != runs[:-1])):
+        bits = np.zeros(1 << (FILTER_BITS - BLOCK_BITS), np.uint8)
+        bits[slots[1:][found]] = 1
+        maps.append(pa.array([np.packbits(bits).tobytes()], pa.binary()))
+    return pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "again": maps[0], "differing": maps[1]})
+
+
+def repeated_tokens(texts: DataFrame) -> tuple[bytes, bytes]:
+    """Bitmaps of the leading tokens that occur again and that occur in different runs: 32 MB for any corpus."""
+    blocks = texts.select("text").mapInArrow(leading_token_blocks, "block int, runs binary")
     size = 1 << (FILTER_BITS - BLOCK_BITS - 3)
-    out = bytearray(size << BLOCK_BITS)
-    for row in blocks.groupBy("block").applyInArrow(repeated_bits, "block int, bits binary").collect():
-        out[row.block * size:(row.block + 1) * size] = row.bits
-    return bytes(out)
+    again, differing = bytearray(size << BLOCK_BITS), bytearray(size << BLOCK_BITS)
+    for row in blocks.groupBy("block").applyInArrow(repeated_bits, "block int, again binary, differing binary").collect():
+        again[row.block * size:(row.block + 1) * size] = row.again
+        differing[row.block * size:(row.block + 1) * size] = row.differing
+    return bytes(again), bytes(differing)
 
 
 def may_repeat(tokens: np.ndarray, bitmap: bytes) -> np.ndarray:
@@ -135,22 +150,25 @@ def first_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     held: list[pa.RecordBatch] = []
 
     def compared(table: pa.Table) -> pa.RecordBatch:
-        tokens = table.column("token").to_numpy()
         doc = table.column("doc_id").to_numpy()
-        (chunk,) = text_chunks(table.column("run"), 1 << 62)
-        counts = chunk.ends - chunk.starts - SPAN + 1
-        at, run = spread(chunk.starts, counts), np.repeat(np.arange(len(counts)), counts)
-        content = SpanHasher(chunk.data)(at, at + SPAN)
-        order = np.lexsort((content, tokens[run]))
-        sorted_content, sorted_token = content[order], tokens[run][order]
-        new = np.flatnonzero(np.r_[True, (sorted_content[1:] != sorted_content[:-1]) | (sorted_token[1:] != sorted_token[:-1])])
-        owner = np.minimum.reduceat(doc[run][order], new)
-        older = np.empty(len(order), bool)
-        older[order] = np.repeat(owner, np.diff(np.r_[new, len(order)])) < doc[run][order]
-        bit = np.int64(1) << (at - chunk.starts[run])
-        masks = np.add.reduceat(np.where(older, bit, 0), np.cumsum(counts) - counts)
-        ids = SpanHasher(chunk.data)(chunk.starts, chunk.ends).view(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(ids), pa.array(masks)], names=["doc_id", "run", "older"])
+        older = np.zeros(len(doc), np.int64)
+        rows = np.flatnonzero(table.column("text").is_valid().to_numpy())
+        if len(rows):
+            tokens, docs = table.column("token").to_numpy()[rows], doc[rows]
+            (chunk,) = text_chunks(table.column("text").take(pa.array(rows)), 1 << 62)
+            counts = chunk.ends - chunk.starts - SPAN + 1
+            at, run = spread(chunk.starts, counts), np.repeat(np.arange(len(counts)), counts)
+            content, token = SpanHasher(chunk.data)(at, at + SPAN), tokens[run]
+            order = np.lexsort((content, token))
+            content, token = content[order], token[order]
+            new = np.flatnonzero(np.r_[True, (content[1:] != content[:-1]) | (token[1:] != token[:-1])])
+            first = np.minimum.reduceat(docs[run][order], new)
+            held_before = np.empty(len(order), bool)
+            held_before[order] = np.repeat(first, np.diff(np.r_[new, len(order)])) < docs[run][order]
+            bits = np.where(held_before, np.int64(1) << (at - chunk.starts[run]), 0)
+            older[rows] = np.add.reduceat(bits, np.cumsum(counts) - counts)
+        return pa.RecordBatch.from_arrays([pa.array(doc), table.column("run").combine_chunks(), pa.array(older)],
+                                          names=["doc_id", "run", "older"])
 
     for batch in batches:
         if not len(batch):
@@ -174,26 +192,30 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     larger than all others; rows with one id don't remove each other's text.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_id"))
-    bitmap = docs.sparkSession.sparkContext.broadcast(repeated_tokens(texts))
+    bitmaps = docs.sparkSession.sparkContext.broadcast(repeated_tokens(texts))
 
     def candidate_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for chunk in text_chunks(batch.column(1)):
-                runs = window_runs(chunk, SpanHasher(chunk.data))
-                runs = runs.where(may_repeat(runs.tokens, bitmap.value))
-                lengths = runs.counts + SPAN - 1
+                hasher = SpanHasher(chunk.data)
+                again, differing = bitmaps.value
+                runs = window_runs(chunk, hasher)
+                runs = runs.where(may_repeat(runs.tokens, again))
+                compare = may_repeat(runs.tokens, differing)
+                lengths = np.where(compare, runs.counts + SPAN - 1, 0)
                 offsets = np.r_[0, np.cumsum(lengths)].astype(np.int32)
                 data = chunk.data[spread(runs.starts, lengths)]
                 texts_of = chunk.first + np.searchsorted(chunk.ends, runs.starts, "right")
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(runs.tokens.view(np.int64)), pa.array(ids[texts_of]),
-                     pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])],
-                    names=["token", "doc_id", "run"])
-
-    runs = texts.select("_id", "text").mapInArrow(candidate_runs, "token long, doc_id long, run binary")
-    distinct = runs.groupBy("token", "run").agg(F.min("doc_id").alias("doc_id"))
-    buckets = distinct.select("token", "doc_id", "run").repartitionByRange("token").sortWithinPartitions("token")
+                    [pa.array(runs.tokens.view(np.int64)), pa.array(runs.contents(hasher).view(np.int64)), pa.array(ids[texts_of]),
+                     pa.Array.from_buffers(pa.binary(), len(lengths),
+                                           [pa.array(compare).buffers()[1], pa.py_buffer(offsets), pa.py_buffer(data)])],
+                    names=["token", "run", "doc_id", "text"])
+
+    runs = texts.select("_id", "text").mapInArrow(candidate_runs, "token long, run long, doc_id long, text binary")
+    distinct = runs.groupBy("token", "run", "text").agg(F.min("doc_id").alias("doc_id"))
+    buckets = distinct.select("token", "doc_id", "run", "text").repartitionByRange("token").sortWithinPartitions("token")
     firsts = (buckets.mapInArrow(first_windows, "doc_id long, run long, older long").groupBy("doc_id")
               .agg(F.collect_list("run").alias("_runs"), F.collect_list("older").alias("_older")))
     joined = texts.join(firsts.withColumnRenamed("doc_id", "_first"), F.col("_id") == F.col("_first"), "left")
@@ -204,9 +226,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 rows = batch.slice(chunk.first, len(chunk.ends))
                 hasher = SpanHasher(chunk.data)
                 runs = window_runs(chunk, hasher)
-                runs = runs.where(may_repeat(runs.tokens, bitmap.value))
+                runs = runs.where(may_repeat(runs.tokens, bitmaps.value[0]))
                 text = np.searchsorted(chunk.ends, runs.starts, "right").astype(np.uint64)
-                own = mix(hasher(runs.starts, runs.starts + runs.counts + SPAN - 1) + text)
+                own = mix(runs.contents(hasher) + text)
                 listed = rows.column(2)
                 of = np.repeat(np.arange(len(rows), dtype=np.uint64), listed.value_lengths().fill_null(0).to_numpy())
                 known = mix(listed.flatten().to_numpy().view(np.uint64) + of)

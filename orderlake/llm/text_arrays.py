@@ -121,10 +121,11 @@ def shingle_hashes(hashes: np.ndarray, text: np.ndarray, size: int = 5) -> tuple
     out = hashes.copy()
     whole = np.zeros(n, bool)
     for k in range(1, size):
+        last = max(n - k, 0)
         same = np.zeros(n, bool)
-        same[:n - k] = text[k:] == text[:n - k]
+        same[:last] = text[k:] == text[:last]
         later = np.zeros(n, np.uint64)
-        later[:n - k] = hashes[k:]
+        later[:last] = hashes[k:]
         out = out * np.uint64(_MULTIPLIER) + np.where(same, later, np.uint64(k))
         whole = same
     if size == 1:
