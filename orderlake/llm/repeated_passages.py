@@ -183,6 +183,19 @@ def first_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield compared(pa.Table.from_batches(held))
 
 
+def packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compresses each text for the join that brings it together with its first windows."""
+    codec = pa.Codec("zstd", 3)
+    for batch in batches:
+        for at in range(0, len(batch), 1000):
+            part = batch.slice(at, 1000)
+            texts = part.column(2).cast(pa.binary()).fill_null(b"").to_pylist()
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), part.column(1), pa.array([len(t) for t in texts], pa.int64()),
+                 pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary())],
+                names=["doc_id", "_id", "n_bytes", "packed"])
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, removed, kept`` for each row of ``docs``.
 
@@ -218,11 +231,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     buckets = distinct.select("token", "doc_id", "run", "text").repartitionByRange("token").sortWithinPartitions("token")
     firsts = (buckets.mapInArrow(first_windows, "doc_id long, run long, older long").groupBy("doc_id")
               .agg(F.collect_list("run").alias("_runs"), F.collect_list("older").alias("_older")))
-    joined = texts.join(firsts.withColumnRenamed("doc_id", "_first"), F.col("_id") == F.col("_first"), "left")
+    packed = texts.select("doc_id", "_id", "text").mapInArrow(packed_texts, "doc_id long, _id long, n_bytes long, packed binary")
+    joined = packed.join(firsts.withColumnRenamed("doc_id", "_first"), F.col("_id") == F.col("_first"), "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in text_chunks(batch.column(1)):
+        codec = pa.Codec("zstd")
+        for batch in (b.slice(at, 1000) for b in batches for at in range(0, len(b), 1000)):
+            texts = [codec.decompress(t, n, asbytes=True) if n else b""
+                     for n, t in zip(batch.column(1).to_pylist(), batch.column(4).to_pylist())]
+            for chunk in text_chunks(pa.array(texts, pa.binary())):
                 rows = batch.slice(chunk.first, len(chunk.ends))
                 hasher = SpanHasher(chunk.data)
                 runs = window_runs(chunk, hasher)
@@ -253,11 +270,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                     removed.append([{"start": s, "length": e - s} for s, e in zip(begins.tolist(), ends.tolist())])
                     kept.append((chunk.data[a:b][~gone[a:b]] if len(begins) else chunk.data[a:b]).tobytes())
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(chunk.ends - chunk.starts),
+                    [rows.column(0), rows.column(1),
                      pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))),
                      pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "removed", "kept"])
 
-    return joined.select("doc_id", "text", "_runs", "_older").mapInArrow(
+    return joined.select("doc_id", "n_bytes", "_runs", "_older", "packed").mapInArrow(
         cut, "doc_id long, n_bytes long, removed array<struct<start long, length long>>, kept binary")
 
 
