@@ -115,14 +115,26 @@ class Voters:
         pairs = np.unique(np.stack([text[hit], at[hit]]), axis=1)
         return pairs[0], pairs[1], insulting
 
+    @property
+    def features(self) -> int:
+        """A feature for each marker, each voter and for any vote of a marker or insult."""
+        return len(self.known) + VOTERS + 1
+
     def votes(self, chunk: TextChunk, shouting: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The votes on each text as bits, and all features found with the text of each, sorted by text."""
         text, marker, insulting = self.found(chunk)
         hashes = self.known[marker]
         voter = (hashes & np.uint64(7)).astype(np.int64) * PARTS + (mix(hashes) % np.uint64(PARTS)).astype(np.int64)
         out = np.zeros(len(chunk.ends), np.int64)
         np.bitwise_or.at(out, text, np.int64(1) << voter)
-        out |= insulting.astype(np.int64) << (VOTERS - 2) | shouting.astype(np.int64) << (VOTERS - 1)
-        return out, text, marker
+        out |= insulting.astype(np.int64) << (VOTERS - 2)
+        some = np.flatnonzero(out)
+        out |= shouting.astype(np.int64) << (VOTERS - 1)
+        voted, voters = np.nonzero(out[:, None] >> np.arange(VOTERS) & 1)
+        texts = np.concatenate([text, voted, some])
+        features = np.concatenate([marker, voters + len(self.known), np.full(len(some), len(self.known) + VOTERS)])
+        order = np.argsort(texts, kind="stable")
+        return out, texts[order], features[order]
 
 
 def label_model(votes: np.ndarray, numbers: np.ndarray, toxic: np.ndarray, other: np.ndarray, steps: int = 50) -> np.ndarray:
@@ -152,7 +164,7 @@ def label_model(votes: np.ndarray, numbers: np.ndarray, toxic: np.ndarray, other
 
 
 def fit_linear(text: np.ndarray, marker: np.ndarray, target: np.ndarray, markers: int, steps: int = 400) -> np.ndarray:
-    """Logistic weights of each marker and, last, the constant, for soft targets."""
+    """Logistic weights of each feature and, last, the constant, for soft targets."""
     weights, speed = np.zeros(markers + 1), np.zeros(markers + 1)
     for _ in range(steps):
         score = weights[-1] + np.bincount(text, weights[marker], len(target))
@@ -204,25 +216,28 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
                     names=["votes", "toxic", "markers"])
 
     counted = {r.votes: r.n for r in _lower(docs).mapInArrow(vote, "votes long, n long").groupBy("votes").agg(F.sum("n").alias("n")).collect()}
-    # Bounded by MAX_LABELLED rows; sorted, so the fit does not depend on their order.
+    # Bounded by MAX_LABELLED rows and sorted, so the fit does not depend on their order.
     rows = sorted((r.votes, r.toxic, tuple(r.markers)) for r in sample.mapInArrow(vote_sample, "votes long, toxic int, markers array<int>").collect())
     kinds = sorted({*counted, *(r[0] for r in rows)})
     place = {k: i for i, k in enumerate(kinds)}
     of = np.array([place[r[0]] for r in rows], np.int64)
     labelled = np.array([r[1] for r in rows], np.int64)
+    # Labelled documents weigh as much as all others, so the classes keep their meaning.
+    anchor = sum(counted.values()) / max(1, len(rows))
     bits = (np.array(kinds, np.int64)[:, None] >> np.arange(VOTERS)) & 1
     posterior = label_model(bits, np.array([counted.get(k, 0) for k in kinds], float),
-                            np.bincount(of[labelled == 1], minlength=len(kinds)).astype(float),
-                            np.bincount(of[labelled != 1], minlength=len(kinds)).astype(float)) if kinds else np.zeros(0)
+                            anchor * np.bincount(of[labelled == 1], minlength=len(kinds)),
+                            anchor * np.bincount(of[labelled != 1], minlength=len(kinds))) if kinds else np.zeros(0)
     text = np.repeat(np.arange(len(rows)), [len(r[2]) for r in rows])
     marker = np.array([m for r in rows for m in r[2]], np.int64)
-    weights = spark.sparkContext.broadcast(fit_linear(text, marker, posterior[of], len(voters.value.known)))
+    weights = spark.sparkContext.broadcast(fit_linear(text, marker, posterior[of], voters.value.features))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            shouting = batch.column(1).to_numpy(zero_copy_only=False)
             for chunk in text_chunks(batch.column(0)):
                 n = len(chunk.ends)
-                text, marker, _ = voters.value.found(chunk)
+                _, text, marker = voters.value.votes(chunk, shouting[chunk.first:chunk.first + n])
                 total = weights.value[-1] + np.bincount(text, weights.value[marker], n)
                 yield pa.RecordBatch.from_arrays([batch.column(2).slice(chunk.first, n), pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))],
                                                  names=["doc_id", "score"])
