@@ -17,7 +17,7 @@ DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Plain positional notation, without an exponent.
 PLAIN_NUMBER = r"^([+-]?)([0-9]*)(\.[0-9]*)?$"
 # ISO date, optionally with a time, a fraction of up to six digits and a zone.
-ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -44,7 +44,7 @@ def cast_int(text: Column | str) -> Column:
     whole = F.when(whole == "", F.lit("0")).otherwise(whole)
     from_plain = F.concat(sign, whole).try_cast("int")
     # Exponent forms go through an exact decimal so truncation happens on the true value.
-    from_exponent = t.try_cast("decimal(38,6)").try_cast("int")
+    from_exponent = t.try_cast("decimal(38,27)").try_cast("int")
     exact = F.when(~is_number, F.lit(None).cast("int")).when(t.contains("e") | t.contains("E"), from_exponent).otherwise(from_plain)
     return F.coalesce(raw.try_cast("int"), exact)
 

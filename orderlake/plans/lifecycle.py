@@ -9,6 +9,8 @@ leaves no trace in the log.
 
 from __future__ import annotations
 
+import uuid
+
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,15 +121,13 @@ def silver_upsert_merge(spark: SparkSession, root: str, cutoff: _dt.datetime = M
 
 
 class IncrementalLoader:
-    """Types newly landed objects on each run and appends them to Silver.
-
-    Progress is a high-water mark of ``landed_at`` (epoch microseconds) kept in a
-    checkpoint table.  A run takes the objects landed after the mark and up to its
-    bound, writes their rows to a folder named after that range (overwriting a
-    folder left by an interrupted attempt of the same range), and only then
-    appends the new mark to the checkpoint.  A stop between the two steps replays
-    the same range into the same folder, so every line lands exactly once.  All
-    lines of one object share ``landed_at``, so an object is never split.
+    """Types objects not yet processed on each run and appends them to Silver.
+
+    A checkpoint table names every processed object, so an object that appears
+    late is loaded whatever its ``landed_at``.  A run finds new objects from the
+    key and time columns alone, writes their rows to a folder of its own and only
+    then appends their keys to the checkpoint.  A run stopped in between leaves a
+    folder that no reader opens, and its objects are new again for the next one.
     """
 
     def __init__(self, spark: SparkSession, silver_root: str, checkpoint: str):
@@ -135,52 +135,39 @@ class IncrementalLoader:
         self.silver_root = silver_root.rstrip("/")
         self.checkpoint = checkpoint.rstrip("/")
 
-    def mark(self) -> int | None:
-        """The committed high-water mark in epoch microseconds, or None before the first run."""
+    def processed(self) -> DataFrame:
+        """``object_key, run`` of each object in Silver."""
         try:
-            marks = self.spark.read.parquet(self.checkpoint)
+            return self.spark.read.parquet(self.checkpoint)
         except Exception as e:
             if is_missing_table(e):
-                return None
+                return self.spark.createDataFrame([], "object_key string, run string")
             raise
-        return marks.agg(F.max("landed_through_us")).first()[0]
-
-    def _range_dir(self, lo: int | None, hi: int) -> str:
-        a = "start" if lo is None else f"{lo:020d}"
-        return f"{self.silver_root}/range={a}_{hi:020d}"
-
-    def write_run(self, lines: DataFrame, upper_us: int) -> None:
-        """Type and write the objects landed in (mark, upper]; does not commit."""
-        lo = self.mark()
-        us = F.unix_micros("landed_at")
-        sel = lines.where(us <= F.lit(upper_us))
-        if lo is not None:
-            sel = sel.where(us > F.lit(lo))
-        out = to_silver(json_records(orders_glob_lines(sel)))
-        out.write.mode("overwrite").parquet(self._range_dir(lo, upper_us))
-
-    def commit(self, upper_us: int) -> None:
-        mark = self.spark.createDataFrame([(upper_us,)], "landed_through_us long")
-        mark.write.mode("append").parquet(self.checkpoint)
+
+    def write_run(self, lines: DataFrame, upper_us: int) -> str:
+        """Type and write the unprocessed objects landed up to ``upper_us``; does not commit."""
+        run = f"run-{uuid.uuid4().hex}"
+        landed = lines.where(F.col("landed_at") <= F.timestamp_micros(F.lit(upper_us)))
+        new = landed.select("object_key").distinct().join(self.processed(), "object_key", "left_anti")
+        keys = f"{self.checkpoint}-pending/{run}"
+        new.withColumn("run", F.lit(run)).write.parquet(keys)
+        chosen = landed.join(self.spark.read.parquet(keys).select("object_key"), "object_key", "left_semi")
+        to_silver(json_records(orders_glob_lines(chosen.select(lines.columns)))).write.parquet(f"{self.silver_root}/run={run}")
+        return run
+
+    def commit(self, run: str) -> None:
+        self.spark.read.parquet(f"{self.checkpoint}-pending/{run}").write.mode("append").parquet(self.checkpoint)
 
     def run(self, lines: DataFrame, upper_us: int) -> None:
-        self.write_run(lines, upper_us)
-        self.commit(upper_us)
+        self.commit(self.write_run(lines, upper_us))
 
     def read(self) -> DataFrame:
-        """Silver rows of committed runs only.
-
-        A committed run is the range between two consecutive committed marks, so
-        a folder left by an interrupted attempt with another bound is never read.
-        The marks, one per run, are read on the driver.
-        """
-        if self.mark() is None:
+        """Silver rows of committed runs only; the runs' names are read on the driver."""
+        committed = [r.run for r in self.processed().select("run").distinct().collect()]
+        if not committed:
             return self.spark.createDataFrame([], SILVER)
-        marks = sorted(r[0] for r in self.spark.read.parquet(self.checkpoint).distinct().collect())
-        lows = [None] + marks[:-1]
-        committed = [self._range_dir(lo, hi).rsplit("range=", 1)[1] for lo, hi in zip(lows, marks)]
         stored = self.spark.read.parquet(self.silver_root)
-        return stored.where(F.col("range").isin(committed)).select(*[f.name for f in SILVER.fields])
+        return stored.where(F.col("run").isin(committed)).select(*[f.name for f in SILVER.fields])
 
 
 def incremental_bronze_to_silver(spark: SparkSession, root: str, runs: int = 4) -> DataFrame:

@@ -363,10 +363,10 @@ def customer_repeat_rate(spark: SparkSession, root: str) -> DataFrame:
     rows.  One aggregate per customer (combined map-side, so the busiest
     customer costs one partial row per task) feeds one aggregate per month.
     """
-    s = silver(spark, root).where(F.col("customer_id").isNotNull() & F.col("created_at").isNotNull())
+    s = silver(spark, root).where(F.col("customer_id").isNotNull())
     per_customer = s.groupBy("customer_id").agg(
         F.min("created_at").alias("first"), F.countDistinct("order_uuid").alias("n_distinct")
-    )
+    ).where(F.col("first").isNotNull())
     cohorts = per_customer.groupBy(agg.period_start("first", "month").alias("cohort_month")).agg(
         F.count(F.lit(1)).alias("n_customers"),
         F.count(F.when(F.col("n_distinct") >= 2, 1)).alias("n_repeat_customers"),
@@ -378,6 +378,6 @@ CUSTOMER_REPEAT_RATE_SQL = with_silver(
     """SELECT cohort_month, count(*) AS n_customers, count(*) FILTER (WHERE n_distinct >= 2) AS n_repeat_customers,
   count(*) FILTER (WHERE n_distinct >= 2) / count(*) AS repeat_rate
 FROM (SELECT customer_id, date_trunc('month', min(created_at)) AS cohort_month, count(DISTINCT order_uuid) AS n_distinct
-      FROM silver WHERE customer_id IS NOT NULL AND created_at IS NOT NULL GROUP BY customer_id)
+      FROM silver WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING min(created_at) IS NOT NULL)
 GROUP BY cohort_month"""
 )

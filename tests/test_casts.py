@@ -62,3 +62,8 @@ def test_format_timestamp_utc_wall_time(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert as_utc(df.first()[0]) == utc(2026, 4, 1, 3, 4, 5, 999000)
+
+
+def test_exponents_truncate_and_trailing_newlines_are_no_times(spark):
+    df = spark.createDataFrame([("1.99999999e0", "2026-04-01 10:00:00\n"), ("4821.9999999e0", "2026-04-01\n")], "n string, t string")
+    assert [tuple(r) for r in df.select(cast_int("n"), cast_timestamp("t")).collect()] == [(1, None), (4821, None)]

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderlake.plans import batch, lifecycle, records
+from orderlake.session import run_dir
 from orderlake.sources.bronze import read_landed_lines
 from tests.helpers import lines_df, utc
 
@@ -122,3 +124,19 @@ def test_incremental_ignores_an_attempt_with_another_bound(spark, sf0001):
     loader.run(lines, us[-1])
     full = batch.silver_from_root(spark, sf0001)
     assert _multiset(loader.read(), SILVER_TYPED) == _multiset(full, SILVER_TYPED)
+
+
+def test_objects_that_appear_late_are_loaded(spark):
+    """Objects found after a run with a landing time at or before its bound still reach Silver."""
+    base = run_dir(spark, "late-objects")
+    body = '{"order_id":"%s","customer_id":1,"product_name":"p","price":1.0,"status":"PENDING","created_at":"2026-04-01 10:00:00"}'
+    landed = dt.datetime(2026, 4, 2, 12, tzinfo=dt.timezone.utc)
+    rows = [("orders/a.json", landed, body % "a"), ("orders/same-time.json", landed, body % "b"),
+            ("orders/older.json", landed - dt.timedelta(days=3), body % "c")]
+    schema = "object_key string, landed_at timestamp, body string"
+    loader = lifecycle.IncrementalLoader(spark, f"{base}/silver", f"{base}/ck")
+    upper = int(landed.timestamp() * 1_000_000)
+    loader.run(spark.createDataFrame(rows[:1], schema), upper)
+    loader.run(spark.createDataFrame(rows, schema), upper)
+    loader.run(spark.createDataFrame(rows, schema), upper)
+    assert loader.read().count() == 3
