@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.schemas import BRONZE_TEXT_WITH_CORRUPT, ORDER_FIELDS
+from orderlake.functions.strict_json import parse_whole
+from orderlake.schemas import BRONZE_TEXT, ORDER_FIELDS
 from orderlake.sources.bronze import json_text, matches_orders_glob
 
 SILVER_OF_TEXT = {
@@ -39,13 +40,12 @@ def quality_report(paired: DataFrame) -> DataFrame:
     return stacked.select("column_name", "n_rows", "n_null", "n_unparsed", "n_corrupt")
 
 
-def _is_object(text) -> F.Column:
-    parsed = F.from_json(text, BRONZE_TEXT_WITH_CORRUPT, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    return text.startswith("{") & parsed["_corrupt_record"].isNull()
+def _is_object(text: Column) -> Column:
+    return text.startswith("{") & parse_whole(text, BRONZE_TEXT).isNotNull()
 
 
-def _is_array(text) -> F.Column:
-    return text.startswith("[") & F.from_json(text, T.ArrayType(T.StringType())).isNotNull()
+def _is_array(text: Column) -> Column:
+    return text.startswith("[") & parse_whole(text, T.ArrayType(T.StringType())).isNotNull()
 
 
 def object_stats(lines: DataFrame) -> DataFrame:
@@ -75,11 +75,9 @@ def unknown_fields(lines: DataFrame) -> DataFrame:
     that are neither valid objects nor arrays carry no fields.
     """
     text = json_text("body")
-    # json_object_keys gives NULL for text that is not a valid object, so an
-    # object line is parsed once, by the key listing itself.
     objects = (
-        F.when(text.startswith("{"), F.array(text))
-        .when(text.startswith("["), F.from_json(text, T.ArrayType(T.StringType())))
+        F.when(_is_object(text), F.array(text))
+        .when(text.startswith("["), parse_whole(text, T.ArrayType(T.StringType())))
     )
     per_object = lines.select(F.explode(objects).alias("obj"))
     keys = per_object.select(F.explode(F.array_distinct(F.json_object_keys("obj"))).alias("field_name"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.operators.aggregates import gold
 from orderlake.operators.projections import to_silver
 from orderlake.operators.ranking import DEFAULT_TOP, top_products
-from orderlake.sources.bronze import json_records, orders_glob_lines, read_json_files, read_landed_lines
+from orderlake.sources.bronze import json_records, landed_lines_from_files, orders_glob_lines, read_landed_lines
 from orderlake.sources.tables import parquet_overwrite, parquet_scan
 from orderlake.session import run_dir
 
@@ -30,12 +30,8 @@ def silver_rows(lines: DataFrame, stamp: _dt.datetime | None = None, keep: list[
 
 
 def silver_from_json_files(spark: SparkSession, folder: str, stamp: _dt.datetime | None = None) -> DataFrame:
-    """Silver rows typed from a folder of landed JSON Lines files (``*.json``), as stored in an object store.
-
-    Spark's JSON reader reads the six fields as text (no schema inference), so
-    the same casts type them as for the landing table.
-    """
-    return to_silver(read_json_files(spark, folder), stamp)
+    """Silver rows typed from a folder of landed JSON Lines files (``*.json``), as stored in an object store."""
+    return silver_rows(landed_lines_from_files(spark, folder), stamp)
 
 
 def silver_from_root(spark: SparkSession, root: str, stamp: _dt.datetime | None = None) -> DataFrame:

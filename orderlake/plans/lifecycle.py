@@ -37,6 +37,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._own_versions: list[int] = []
 
     @property
     def _log(self) -> str:
@@ -63,8 +64,18 @@ class VersionedTable:
         v = 0 if current is None else current + 1
         df.write.mode("overwrite").parquet(f"{self.root}/v{v:06d}")
         self.spark.createDataFrame([(v,)], "version int").write.mode("append").parquet(self._log)
+        self._own_versions.append(v)
         return v
 
+    def empty_before(self, version: int) -> None:
+        """Replace the rows of earlier versions that this object wrote by none.
+
+        Versions written elsewhere stay: their readers are unknown here, so the
+        storage's retention has to remove them.
+        """
+        for v in [v for v in self._own_versions if v < version]:
+            self.spark.createDataFrame([], self.read(v).schema).write.mode("overwrite").parquet(f"{self.root}/v{v:06d}")
+
 
 def silver_as_of(spark: SparkSession, root: str, as_of: _dt.datetime = AS_OF) -> DataFrame:
     """Silver rebuilt from only the objects landed at or before ``as_of``.
@@ -77,11 +88,17 @@ def silver_as_of(spark: SparkSession, root: str, as_of: _dt.datetime = AS_OF) ->
 
 
 def delete_customer(spark: SparkSession, silver_table: VersionedTable, gold_path: str, customer: int) -> DataFrame:
-    """Rewrite Silver without ``customer``'s rows and rebuild Gold from it; returns the new Silver."""
+    """Rewrite Silver without ``customer``'s rows and rebuild Gold from it; returns the new Silver.
+
+    Once both are written, the earlier versions of ``silver_table`` are emptied, so
+    none of its files holds the customer (see ``VersionedTable.empty_before``).
+    """
     current = silver_table.read()
     kept = current.where(F.col("customer_id").isNull() | (F.col("customer_id") != customer))
-    new = silver_table.read(silver_table.commit(kept))
+    version = silver_table.commit(kept)
+    new = silver_table.read(version)
     parquet_overwrite(gold(new), gold_path)
+    silver_table.empty_before(version)
     return new
 
 

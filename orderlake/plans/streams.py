@@ -208,13 +208,17 @@ def stream_partition_offsets(spark: SparkSession, root: str) -> DataFrame:
     return sagg.partition_offsets(message_table(spark, root))
 
 
+def messages_with_reason(messages: DataFrame) -> DataFrame:
+    """Messages of topic ``orders`` with ``order``, the parsed object, and ``reason``, why it is unusable, if it is."""
+    # A filter on the output of explode stays above it, so the parse runs once per message.
+    parsed = F.explode_outer(F.array(ingest.parse_order(F.col("value").cast("string"))))
+    orders = subscribe(messages).select("partition", "offset", "value", "timestamp", parsed.alias("order"))
+    return orders.withColumn("reason", sagg.bad_message_reason(F.col("value"), F.col("order")))
+
+
 def bad_messages(messages: DataFrame) -> DataFrame:
     """Messages of topic ``orders`` that cannot be used as orders, with value, log time and reason."""
-    decoded = subscribe(messages).select(
-        "partition", "offset", "value", "timestamp", ingest.parse_payload(F.col("value").cast("string")).alias("data")
-    )
-    reason = sagg.bad_message_reason(F.col("value"), F.col("data"))
-    return decoded.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return messages_with_reason(messages).where(F.col("reason").isNotNull()).drop("order")
 
 
 def stream_bad_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -239,9 +243,8 @@ def start_quarantine_split(
 ) -> tuple[DataFrame, DataFrame]:
     """Run the split ingest to the end; returns (Silver rows, quarantined messages) as stored."""
     bad = bad_messages(messages).select("partition", "offset", "reason", "value", "timestamp")
-    decoded = subscribe(messages).select("value", ingest.parse_payload(F.col("value").cast("string")).alias("data"))
-    good = decoded.where(sagg.bad_message_reason(F.col("value"), F.col("data")).isNull()).select(
-        *[F.col("data")[n].alias(n) for n in MESSAGE_COLUMNS]
+    good = messages_with_reason(messages).where(F.col("reason").isNull()).select(
+        *[F.col("order")[n].alias(n) for n in MESSAGE_COLUMNS]
     )
     q1 = ingest.start_parquet_sink(spark, bad, quarantine, f"{checkpoints}/checkpoint_quarantine")
     q2 = ingest.start_parquet_sink(spark, good, silver, f"{checkpoints}/checkpoint_silver")

@@ -9,9 +9,6 @@ ORDER_FIELDS = ["order_id", "customer_id", "product_name", "price", "status", "c
 
 # Bronze fields are read as text and typed afterwards, so a quoted number is still a number.
 BRONZE_TEXT = T.StructType([T.StructField(name, T.StringType()) for name in ORDER_FIELDS])
-BRONZE_TEXT_WITH_CORRUPT = T.StructType(
-    BRONZE_TEXT.fields + [T.StructField("_corrupt_record", T.StringType())]
-)
 
 SILVER = T.StructType(
     [

@@ -16,8 +16,8 @@ Rules, those of a JSON Lines reader:
     byte-order mark and surrounding white space ignored), else all NULL with the
     line's text in ``_corrupt_record``.
 
-Parsing is one ``from_json`` per object line (arrays, rare, take more), JVM-side;
-nothing leaves the executors.
+Parsing is one ``from_json`` per object line (arrays and fractional ids, both rare,
+take more), JVM-side; nothing leaves the executors.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.schemas import BRONZE_TEXT_WITH_CORRUPT, ORDER_FIELDS
+from orderlake.functions.strict_json import parse_whole, quote_numbers
+from orderlake.schemas import BRONZE_TEXT, ORDER_FIELDS
 from orderlake.session import table_path
 
 # Keys the batch job reads: one level under orders/, lower-case .json suffix.
@@ -36,7 +37,9 @@ LANDING_TABLE = "landed_orders"
 
 # JSON white space and the byte-order mark, trimmed from both ends of a line.
 _TRIM_CHARS = " \t\r\n\ufeff"
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+# Numbers with a fraction or exponent: those whose written form parsing can change.
+_FRACTION = r"[0-9][.eE]"
+_FRACTION_ID = r'"order_id"\s*:\s*-?[0-9]+[.eE]'
 
 
 def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -111,16 +114,51 @@ def _record(fields: Column | None, is_object: bool, corrupt: Column | None = Non
     return F.struct(*values, F.lit(is_object).alias("_object"), corrupt_col.alias("_corrupt_record"))
 
 
-def _raw_number(text: Column, field: str, parsed: Column) -> Column:
-    """The number token of a top-level field exactly as written in the line.
+def _mixed_array(text: Column) -> Column:
+    """Records of an array line that holds more than objects: NULL fields for the other elements.
 
-    ``from_json`` prints numbers in Java's form (``1e+16`` becomes ``1.0E16``).
-    When the first ``"field": <number>`` token of the line denotes the same value
-    as the parsed field, its written text is used instead.
+    As text, an object and a string that spells one look the same, so the
+    elements' types are taken from a second parse.
     """
-    raw = F.regexp_extract(text, '"' + field + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)', 1)
-    same = (raw != "") & (raw.try_cast("double") == parsed.try_cast("double"))
-    return F.when(same, raw).otherwise(parsed)
+    kinds = F.transform(
+        F.try_variant_get(F.try_parse_json(text), "$", "array<variant>"), lambda v: F.schema_of_variant(v).startswith("OBJECT")
+    )
+
+    def element(e: Column, is_object: Column) -> Column:
+        return F.when(is_object, _record(parse_whole(e, BRONZE_TEXT), True)).otherwise(_record(None, False))
+
+    return F.zip_with(parse_whole(text, T.ArrayType(T.StringType())), kinds, element)
+
+
+def _with_records(lines: DataFrame, text: str, name: str) -> DataFrame:
+    """Adds ``name``, the array of records in the line's JSON ``text``.
+
+    Each parse runs only for lines of its shape, and in its own projection, so
+    the optimizer does not copy it into several expressions.
+    """
+    is_object, is_array = F.col(text).startswith("{"), F.col(text).startswith("[")
+    one, many, mixed = f"{name}_one", f"{name}_many", f"{name}_mixed"
+    parsed = lines.withColumns({
+        one: F.when(is_object, parse_whole(F.col(text), BRONZE_TEXT)),
+        many: F.when(is_array, parse_whole(F.col(text), T.ArrayType(BRONZE_TEXT))),
+    }).withColumn(mixed, F.when(is_array & F.col(many).isNull(), _mixed_array(F.col(text))))
+    records = (
+        F.when(F.col(one).isNotNull(), F.array(_record(F.col(one), True)))
+        .when(F.col(many).isNotNull(), F.transform(many, lambda r: _record(r, True)))
+        .when(F.col(mixed).isNotNull(), F.col(mixed))
+        .otherwise(F.array(_record(None, False, F.col("body"))))
+    )
+    return parsed.withColumn(name, records).drop(one, many, mixed)
+
+
+def _as_written(parsed: Column, quoted: Column) -> Column:
+    """A record whose numbers keep their written form, from its parse with and without quoted numbers."""
+    def value(name: str) -> Column:
+        scalar = ~parsed[name].startswith("{") & ~parsed[name].startswith("[")
+        return F.when(scalar, quoted[name]).otherwise(parsed[name]).alias(name)
+
+    return F.struct(*[value(n) for n in ORDER_FIELDS], parsed["_object"].alias("_object"),
+                    parsed["_corrupt_record"].alias("_corrupt_record"))
 
 
 def json_records(lines: DataFrame, exact_numbers: bool = False) -> DataFrame:
@@ -130,57 +168,29 @@ def json_records(lines: DataFrame, exact_numbers: bool = False) -> DataFrame:
     0 otherwise), the six order fields as text, ``_object`` (the record came from
     a JSON object) and ``_corrupt_record`` (the line's text when the line is
     neither a JSON object nor an array).  An array element that is not an object
-    gives a record of NULL fields.  With ``exact_numbers`` the numeric fields keep
-    their written form.
+    gives a record of NULL fields.  An ``order_id`` keeps the written form of a
+    number; other numbers come in Java's form (``1e+16`` as ``1.0E16``), which types
+    to the same value, unless ``exact_numbers`` asks for their written form too.
+    Lines where the two forms can differ are parsed a second time.
     """
-    struct_t = BRONZE_TEXT_WITH_CORRUPT
-
-    def starts(ch: str) -> Column:
-        return F.col("_text").startswith(ch)
-
-    parsed = (
+    texts = (
         spread_for_parse(lines)
         .where(F.col("body").isNotNull())
         .withColumn("_text", json_text("body"))
         .where(F.col("_text") != "")
-        # Each parse runs only for lines of its shape, and in its own projection,
-        # so the optimizer does not copy it into several expressions.
-        .withColumn("_obj", F.when(starts("{"), F.from_json("_text", struct_t, _PARSE_OPTIONS)))
-        .withColumn("_arr", F.when(starts("["), F.from_json("_text", T.ArrayType(struct_t), _PARSE_OPTIONS)))
     )
-    # Arrays holding something other than objects: rare, so parsed again element by element.
-    parsed = parsed.withColumn(
-        "_any", F.when(starts("[") & F.col("_arr").isNull(), F.from_json("_text", T.ArrayType(T.StringType())))
-    )
-
-    def element(e: Column) -> Column:
-        obj = F.from_json(e, struct_t, _PARSE_OPTIONS)
-        ok = e.startswith("{") & obj["_corrupt_record"].isNull()
-        return F.when(ok, _record(obj, True)).otherwise(_record(None, False))
-
-    obj_ok = F.col("_obj").isNotNull() & F.col("_obj")["_corrupt_record"].isNull()
-    records = (
-        F.when(obj_ok, F.array(_record(F.col("_obj"), True)))
-        .when(F.col("_arr").isNotNull(), F.transform("_arr", lambda r: _record(r, True)))
-        .when(F.col("_any").isNotNull(), F.transform("_any", element))
-        .otherwise(F.array(_record(None, False, F.col("body"))))
-    )
-    base_cols = [c for c in lines.columns]
+    parsed = _with_records(texts, "_text", "_records")
+    changed = F.col("_text").rlike(_FRACTION if exact_numbers else _FRACTION_ID)
+    parsed = parsed.withColumn("_quoted_text", F.when(changed, quote_numbers(F.col("_text"))))
+    parsed = _with_records(parsed, "_quoted_text", "_quoted")
+    written = F.zip_with("_records", "_quoted", _as_written)
+    records = F.when(F.col("_quoted_text").isNull(), F.col("_records")).otherwise(written)
     # posexplode_outer, then dropping the NULL element of an empty array: a plain
     # posexplode makes the optimizer add a size(array) > 0 filter that repeats the
     # whole JSON parse, doubling its cost per line.
-    exploded = parsed.select(*base_cols, "_text", F.posexplode_outer(records).alias("element", "_r"))
+    exploded = parsed.select(*lines.columns, F.posexplode_outer(records).alias("element", "_r"))
     exploded = exploded.where(F.col("element").isNotNull())
-    fields = []
-    for name in ORDER_FIELDS:
-        value = F.col("_r")[name]
-        if exact_numbers and name in ("customer_id", "price"):
-            value = _raw_number(F.col("_text"), name, value)
-        fields.append(value.alias(name))
-    return exploded.select(
-        *base_cols, "element", *fields, F.col("_r")["_object"].alias("_object"),
-        F.col("_r")["_corrupt_record"].alias("_corrupt_record"),
-    )
+    return exploded.select(*lines.columns, "element", *[F.col("_r")[n].alias(n) for n in [*ORDER_FIELDS, "_object", "_corrupt_record"]])
 
 
 def json_scan(spark: SparkSession, root: str, exact_numbers: bool = True) -> DataFrame:
@@ -189,14 +199,15 @@ def json_scan(spark: SparkSession, root: str, exact_numbers: bool = True) -> Dat
     return records.select(*ORDER_FIELDS, "_corrupt_record")
 
 
-def read_json_files(spark: SparkSession, path: str, schema: T.StructType | None = BRONZE_TEXT_WITH_CORRUPT) -> DataFrame:
-    """Read JSON Lines files from a folder of landed objects (``*.json`` only).
+def landed_lines_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a folder of landed objects (``*.json``, not its subfolders) as landing-table rows.
 
-    With the default schema the six order fields come back as text, so typing is
-    done by the library's casts rather than by schema inference, which would cost
-    an extra pass and let one odd record change a column's type.
+    ``object_key`` is ``orders/`` and the file's name, ``landed_at`` the file's
+    modification time.
     """
-    reader = spark.read.option("pathGlobFilter", "*.json").option("recursiveFileLookup", "false")
-    if schema is not None:
-        reader = reader.schema(schema).option("columnNameOfCorruptRecord", "_corrupt_record")
-    return reader.json(path)
+    files = spark.read.option("pathGlobFilter", "*.json").text(folder, recursiveFileLookup=False)
+    return files.select(
+        F.concat(F.lit(ORDERS_PREFIX), F.col("_metadata.file_name")).alias("object_key"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("body"),
+    )

@@ -114,19 +114,13 @@ def product_message_counts(orders: DataFrame) -> DataFrame:
     )
 
 
-def bad_message_reason(value: Column, data: Column) -> Column:
-    """Why a message cannot be used as an order, or NULL when it can."""
-    text = value.cast("string")
-    not_object = (F.length(value) == 0) | ~F.regexp_replace(text, r"^[ \t\r\n]+", "").startswith("{") | data.isNull() | (
-        F.from_json(text, "order_id string, _corrupt_record string", {"columnNameOfCorruptRecord": "_corrupt_record"})[
-            "_corrupt_record"
-        ].isNotNull()
-    )
+def bad_message_reason(value: Column, order: Column) -> Column:
+    """Why a message cannot be used as an order, or NULL when it can; ``order`` is its parsed object, if any."""
     return (
         F.when(value.isNull(), F.lit("tombstone"))
-        .when(not_object, F.lit("not_object"))
-        .when(data["order_id"].isNull(), F.lit("no_order_id"))
-        .when(data["price"].isNull(), F.lit("no_price"))
+        .when(order.isNull(), F.lit("not_object"))
+        .when(order["order_id"].isNull(), F.lit("no_order_id"))
+        .when(order["price"].isNull(), F.lit("no_price"))
     )
 
 

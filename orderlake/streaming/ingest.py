@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.functions.strict_json import parse_whole
 from orderlake.functions.wire import decode_value as _decode
 from orderlake.schemas import MESSAGE, MESSAGE_COLUMNS
 from orderlake.sources.messages import subscribe
@@ -31,14 +32,19 @@ def decode_value(messages: DataFrame, keep: list[str] | None = None) -> DataFram
     return messages.select(*cols, _decode("value").alias("value"))
 
 
-def parse_payload(text: Column) -> Column:
-    """The payload struct: NULL for NULL or empty text, all-NULL fields for non-objects.
+def parse_order(text: Column) -> Column:
+    """The payload struct, or NULL when the text is not exactly one JSON object in valid UTF-8.
 
     Field names are case-sensitive and extra fields are ignored; a field of the
     wrong JSON type (a quoted price, a fractional or out-of-range quantity) is NULL
     while the others survive.  String fields take a scalar's text.
     """
-    return F.when(text.isNotNull() & (text != ""), F.from_json(text, MESSAGE))
+    return F.when(F.is_valid_utf8(text), parse_whole(text, MESSAGE))
+
+
+def parse_payload(text: Column) -> Column:
+    """The payload struct: NULL for NULL or empty text, all-NULL fields for non-objects."""
+    return F.when(text != "", F.coalesce(parse_order(text), F.from_json(F.lit("{}"), MESSAGE)))
 
 
 def parse_json(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.sources.tables import is_missing_table
+from orderlake.streaming.ingest import check_sink_pairing
 
 BATCH_COLUMN = "batch_id"
 
@@ -22,7 +23,12 @@ BATCH_COLUMN = "batch_id"
 def start_update_log(
     aggregated: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, output_mode: str = "update"
 ) -> StreamingQuery:
-    """Run a streaming aggregate, writing each batch's updated groups under ``path``."""
+    """Run a streaming aggregate, writing each batch's updated groups under ``path``.
+
+    A new checkpoint over an old log is refused: its batches would start at 0 again,
+    below the old ones, and the old totals would win.
+    """
+    check_sink_pairing(aggregated.sparkSession, path, checkpoint)
     root = path.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -131,3 +131,49 @@ def test_unknown_grain_is_refused(spark):
         revenue_by_time(silver, "fortnight")
     weeks = revenue_by_time(silver, "week").collect()
     assert [as_utc(r.period) for r in weeks] == [utc(2026, 3, 30)]  # Monday of that ISO week
+
+
+def test_only_standard_json_is_an_order(spark):
+    """Deliberately malformed lines, made up for this test, are kept as corrupt records."""
+    corrupt = [
+        "{'order_id':'a'}", '{"order_id":"a"} trailing', '{"order_id":"a","price":NaN}', '{"order_id":"a"}{"order_id":"b"}',
+        '{"order_id":"a"},{"order_id":"b"}', '{"order_id":"a"}] }', '[{"order_id":"a"}] x', '{"order_id":01}',
+    ]
+    recs = json_records(lines_df(spark, corrupt), exact_numbers=True).collect()
+    assert sorted(r._corrupt_record for r in recs) == sorted(corrupt)
+    assert {r.order_id for r in recs} == {None}
+    ids = json_records(lines_df(spark, ['{"order_id":5.10,"price":2.50}'])).collect()
+    assert [(r.order_id, r.price) for r in ids] == [("5.10", "2.50")]
+
+
+def test_array_elements_keep_type_and_written_numbers(spark):
+    bodies = [
+        r'["{\"order_id\":\"text\"}",{"order_id":5.10,"product_name":"7\" disc 1.50"},3]',
+        '[{"order_id":"a","price":1},{"order_id":"b","price":2e+16,"status":[1.50,{"k":2}]}]',
+    ]
+    recs = json_records(lines_df(spark, bodies), exact_numbers=True)
+    got = sorted([tuple(r) for r in recs.select("element", "order_id", "product_name", "price", "status", "_object").collect()], key=repr)
+    assert got == sorted([
+        (0, None, None, None, None, False), (1, "5.10", '7" disc 1.50', None, None, True), (2, None, None, None, None, False),
+        (0, "a", None, "1", None, True), (1, "b", None, "2e+16", '[1.5,{"k":2}]', True),
+    ], key=repr)
+
+
+def test_files_and_landing_table_give_the_same_silver(spark, tmp_path):
+    from orderlake.plans.batch import silver_from_json_files
+
+    bodies = WELL_FORMED + DIRTY + ["", "[]", "[1,2]", '[{"order_id":"x"}]', "null"]
+    (tmp_path / "order_1.json").write_text("\n".join(bodies[:6]))
+    (tmp_path / "order_2.json").write_text("\n".join(bodies[6:]) + "\n")
+    (tmp_path / "order_3.json.tmp").write_text(WELL_FORMED[0])
+    from_files = _silver_tuples(silver_from_json_files(spark, str(tmp_path)))
+    assert sorted(from_files, key=repr) == sorted(_silver_tuples(silver_rows(lines_df(spark, bodies))), key=repr)
+
+
+def test_project_rename_keeps_six_columns_in_order(spark):
+    from orderlake.operators.projections import project_rename
+
+    row = spark.sql("select 'late' status, 'x' extra, 'id' order_id, '7' customer_id, 'lamp' product_name, '1.0' price, 'now' created_at")
+    out = project_rename(row)
+    assert out.columns == ["order_uuid", "customer_id", "product_name", "price", "status", "created_at"]
+    assert tuple(out.first()) == ("id", "7", "lamp", "1.0", "late", "now")

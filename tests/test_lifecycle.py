@@ -140,3 +140,15 @@ def test_objects_that_appear_late_are_loaded(spark):
     loader.run(spark.createDataFrame(rows, schema), upper)
     loader.run(spark.createDataFrame(rows, schema), upper)
     assert loader.read().count() == 3
+
+
+def test_no_file_holds_an_erased_customer(spark, tmp_path):
+    bodies = ['{"order_id":"a","customer_id":1,"price":2}', '{"order_id":"b","customer_id":2,"price":3}', '{"order_id":"c"}']
+    table = lifecycle.VersionedTable(spark, str(tmp_path / "silver"))
+    table.commit(batch.silver_rows(lines_df(spark, bodies)))
+    left = lifecycle.delete_customer(spark, table, str(tmp_path / "gold"), 1)
+    assert sorted(r.order_uuid for r in left.collect()) == ["b", "c"]
+    stored = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "part-*").schema(left.schema)
+    folders = [str(p) for p in (tmp_path / "silver").glob("v*")]
+    assert len(folders) == 2
+    assert sorted(r.order_uuid for r in stored.parquet(*folders).collect()) == ["b", "c"]

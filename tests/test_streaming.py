@@ -32,7 +32,7 @@ MESSAGES = [
 
 def _envelope(spark, values, topic="orders", start_offset=0, partition=0):
     rows = [
-        (None, None if v is None else v.encode("utf-8"), topic, partition, start_offset + i, utc(2026, 4, 1, 2, 0, i), 0)
+        (None, v.encode("utf-8") if isinstance(v, str) else v, topic, partition, start_offset + i, utc(2026, 4, 1, 2, 0, i), 0)
         for i, v in enumerate(values)
     ]
     return spark.createDataFrame(
@@ -207,3 +207,37 @@ def test_stream_jobs_read_folder_tables_and_empty_topics(spark):
     env.where("false").write.parquet(f"{empty}/order_messages.parquet")
     assert streams.stream_to_silver_table(spark, empty).count() == 0
     assert streams.stream_revenue_by_product(spark, empty).count() == 0
+
+
+def test_only_one_standard_json_object_is_an_order(spark):
+    """Deliberately malformed messages, made up for this test."""
+    values = [
+        b'{"order_id":"ok","price":1.5}', b"{'order_id':'a','price':1}", b'{"order_id":"a","price":1} x',
+        b'{"order_id":"\xff","price":1}', b'{"order_id":"a","price":"NaN"}', b'{"order_id":"a","price":"Infinity"}', b"", None,
+    ]
+    reasons = {r.offset: r.reason for r in streams.bad_messages(_envelope(spark, values)).collect()}
+    assert reasons == {1: "not_object", 2: "not_object", 3: "not_object", 4: "no_price", 5: "no_price", 6: "not_object", 7: "tombstone"}
+    prices = {r.offset: r.price for r in ingest.orders_from_messages(_envelope(spark, values), keep=["offset"]).collect()}
+    assert prices == {0: 1.5} | {i: None for i in range(1, 8)}
+
+
+def test_new_checkpoint_over_an_old_update_log_is_refused(spark, tmp_path):
+    _envelope(spark, [m[0] for m in MESSAGES]).write.parquet(f"{tmp_path}/landing")
+    counts = sagg.product_message_counts(ingest.orders_from_messages(envelope_stream(spark, f"{tmp_path}/landing", 1)))
+    ingest.run_to_end(start_update_log(counts, f"{tmp_path}/log", f"{tmp_path}/checkpoint"))
+    ingest.run_to_end(start_update_log(counts, f"{tmp_path}/log", f"{tmp_path}/checkpoint"))
+    with pytest.raises(ingest.CheckpointMismatchError):
+        start_update_log(counts, f"{tmp_path}/log", f"{tmp_path}/new")
+
+
+def test_published_messages_hold_the_present_fields(spark):
+    orders = spark.createDataFrame(
+        [("a", 'say "hi"', 2.5, 3, "2026-04-01 00:00:00"), (None, "x", None, None, None), (None,) * 5],
+        "order_id string, product_name string, price double, quantity int, timestamp string",
+    )
+    sent = [(r.key, bytes(r.value)) for r in streams.publish_messages(orders).collect()]
+    assert sent == [
+        (None, b'{"order_id":"a","product_name":"say \\"hi\\"","price":2.5,"quantity":3,"timestamp":"2026-04-01 00:00:00"}'),
+        (None, b'{"product_name":"x"}'),
+        (None, b"{}"),
+    ]
