@@ -243,7 +243,7 @@ def revenue_change_day_over_day(spark: SparkSession, root: str) -> DataFrame:
     """Daily revenue against the previous calendar day's, by an equi-join on the day."""
     daily = _daily_cents(spark, root)
     prev = daily.select(
-        (F.col("period") + F.expr("INTERVAL 1 DAY")).alias("period"), F.col("cents").alias("prev_cents")
+        (F.col("period") + F.expr("INTERVAL 24 HOURS")).alias("period"), F.col("cents").alias("prev_cents")
     )
     joined = daily.join(prev, "period", "left")
     change = F.col("cents") - F.col("prev_cents")
