@@ -156,10 +156,10 @@ def unified_revenue_by_product(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _run_update_log(spark: SparkSession, label: str, aggregated: DataFrame):
+def _run_update_log(spark: SparkSession, label: str, aggregated: DataFrame, keys: list[str]):
     """Drain an aggregate into an update log; returns the log's path and row schema."""
     base = run_dir(spark, label)
-    _drain(start_update_log(aggregated, f"{base}/log", f"{base}/checkpoint"))
+    _drain(start_update_log(aggregated, f"{base}/log", f"{base}/checkpoint", keys))
     return f"{base}/log", aggregated.schema
 
 
@@ -169,22 +169,24 @@ def _orders_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_revenue_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Final per-product revenue, messages and quantity of a stateful stream aggregate."""
-    log, schema = _run_update_log(spark, "stream_revenue_by_product", sagg.revenue_by_product(_orders_stream(spark, root)))
-    latest = read_latest(spark, log, ["product_name"], ["product_name", "cents", "n_messages", "total_quantity"], schema)
+    keys = ["product_name"]
+    log, schema = _run_update_log(spark, "stream_revenue_by_product", sagg.revenue_by_product(_orders_stream(spark, root)), keys)
+    latest = read_latest(spark, log, keys, ["product_name", "cents", "n_messages", "total_quantity"], schema)
     return sagg.finish_revenue(latest).select("product_name", "total_revenue", "n_messages", "total_quantity")
 
 
 def stream_windowed_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Final revenue per product and hourly event-time window, late events included."""
-    log, schema = _run_update_log(spark, "stream_windowed_revenue", sagg.windowed_revenue(_orders_stream(spark, root)))
+    keys = ["window_start", "product_name"]
+    log, schema = _run_update_log(spark, "stream_windowed_revenue", sagg.windowed_revenue(_orders_stream(spark, root)), keys)
     cols = ["window_start", "product_name", "cents", "n_messages"]
-    latest = read_latest(spark, log, ["window_start", "product_name"], cols, schema)
+    latest = read_latest(spark, log, keys, cols, schema)
     return sagg.finish_revenue(latest).select("window_start", "product_name", "total_revenue", "n_messages")
 
 
 def stream_dedup_orders(spark: SparkSession, root: str) -> DataFrame:
     """One row per order id from a deduplicating stream, folded from its update log."""
-    log, schema = _run_update_log(spark, "stream_dedup_orders", sagg.dedup_orders(_orders_stream(spark, root)))
+    log, schema = _run_update_log(spark, "stream_dedup_orders", sagg.dedup_orders(_orders_stream(spark, root)), ["order_id"])
     return read_latest(spark, log, ["order_id"], MESSAGE_COLUMNS, schema)
 
 
@@ -259,14 +261,14 @@ def start_quarantine_split(
 def stream_ingest_rate(spark: SparkSession, root: str) -> DataFrame:
     """Final messages and bytes per UTC minute of log time on the order topic."""
     rate = sagg.ingest_rate(subscribe(message_stream(spark, root)))
-    log, schema = _run_update_log(spark, "stream_ingest_rate", rate)
+    log, schema = _run_update_log(spark, "stream_ingest_rate", rate, ["minute"])
     return read_latest(spark, log, ["minute"], ["minute", "n_messages", "n_bytes"], schema)
 
 
 def stream_top_products(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The ``n`` products with most messages on the stream, ranked."""
     counts = sagg.product_message_counts(_orders_stream(spark, root))
-    log, schema = _run_update_log(spark, "stream_top_products", counts)
+    log, schema = _run_update_log(spark, "stream_top_products", counts, ["product_name"])
     final = read_latest(spark, log, ["product_name"], ["product_name", "n_messages"], schema)
     order = [F.col("n_messages").desc(), F.col("product_name").asc()]
     top = final.orderBy(*order).limit(n)

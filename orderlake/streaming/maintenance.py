@@ -9,9 +9,8 @@ stream and its checkpoint stay valid:
   files, with the names of the sink files they replace, as version ``n``;
 * it then appends ``n`` to a version log, a one-row Parquet append that Spark
   commits atomically: that append is the swap;
-* ``read`` returns the latest version's segments plus the sink rows in files
-  that version does not cover (files the stream wrote after it), found by an
-  anti-join on the file name.
+* ``read`` opens the latest version's segments and the sink files that version
+  does not cover (those the stream wrote after it), found by file name.
 
 A reader therefore sees either the old version with more uncovered files or the
 new one with fewer, never both copies of a row and never neither.  A compaction
@@ -48,9 +47,6 @@ class CompactedSink:
             raise
         return log.agg(F.max("version")).first()[0]
 
-    def _sink_rows(self) -> DataFrame:
-        return read_sink(self.spark, self.sink).withColumn(FILE_COLUMN, F.input_file_name())
-
     def _version_dir(self, v: int) -> str:
         return f"{self.root}/v{v:06d}"
 
@@ -58,31 +54,40 @@ class CompactedSink:
         # One row per compaction so far: a short list, read on the driver.
         return [r.path for r in self.spark.read.parquet(f"{self._version_dir(v)}/segments").collect()]
 
+    def _uncovered(self, sink_rows: DataFrame, version: int | None) -> DataFrame:
+        """Names of the sink files that ``version`` does not cover; reads no data columns."""
+        names = sink_rows.select(F.col("_metadata.file_name").alias(FILE_COLUMN)).distinct()
+        if version is None:
+            return names
+        return names.join(self.spark.read.parquet(f"{self._version_dir(version)}/files"), FILE_COLUMN, "left_anti")
+
+    def _sink_files(self, names: DataFrame) -> list[str]:
+        # What the stream wrote since the last compaction: a short list, read on the driver.
+        return [f"{self.sink.rstrip('/')}/{r[0]}" for r in names.collect()]
+
     def compact(self, target_rows_per_file: int = 1_000_000) -> int:
-        """Compact the sink files no version covers yet into a new segment; returns the new version.
+        """Compact the sink files no version covers yet into a new segment; returns the latest version.
 
         Incremental: earlier segments are kept as they are, so each run reads and
-        writes only what the stream added since the last one.
+        writes only what the stream added since the last one.  With nothing added
+        there is no new version.
         """
-        snapshot = self._sink_rows()  # one listing of the commit log, fixed for this run
+        snapshot = read_sink(self.spark, self.sink)  # one listing of the commit log, fixed for this run
         current = self.current_version()
         v = 0 if current is None else current + 1
         base = self._version_dir(v)
-        if current is None:
-            fresh = snapshot
-            covered_before = None
-            segments = []
-        else:
-            covered_before = self.spark.read.parquet(f"{self._version_dir(current)}/files")
-            fresh = snapshot.join(covered_before, FILE_COLUMN, "left_anti")
+        self._uncovered(snapshot, current).write.mode("overwrite").parquet(f"{base}/new_files")
+        covered = self.spark.read.parquet(f"{base}/new_files")
+        rows, segments = snapshot, []
+        if current is not None:
+            fresh = self._sink_files(covered)
+            if not fresh:
+                return current
+            rows = self.spark.read.schema(snapshot.schema).parquet(*fresh)
+            covered = self.spark.read.parquet(f"{self._version_dir(current)}/files").unionByName(covered)
             segments = self._segments(current)
-        fresh.select(FILE_COLUMN).distinct().write.mode("overwrite").parquet(f"{base}/new_files")
-        new_files = self.spark.read.parquet(f"{base}/new_files")
-        covered = new_files if covered_before is None else covered_before.unionByName(new_files)
         covered.write.mode("overwrite").parquet(f"{base}/files")
-        rows = snapshot.join(new_files, FILE_COLUMN, "left_semi").drop(FILE_COLUMN)
-        n = rows.count()
-        files = max(1, -(-n // target_rows_per_file))
+        files = max(1, -(-rows.count() // target_rows_per_file))
         segment = f"{base}/segment"
         # coalesce merges input splits into ``files`` writers without a shuffle.
         rows.coalesce(files).write.mode("overwrite").parquet(segment)
@@ -93,12 +98,10 @@ class CompactedSink:
         return v
 
     def read(self) -> DataFrame:
-        """The compacted segments of the latest version plus sink rows written after it."""
+        """The compacted segments of the latest version plus the sink files written after it."""
         v = self.current_version()
-        live = self._sink_rows()
+        live = read_sink(self.spark, self.sink)
         if v is None:
-            return live.drop(FILE_COLUMN)
-        covered = self.spark.read.parquet(f"{self._version_dir(v)}/files")
-        newer = live.join(covered, FILE_COLUMN, "left_anti").drop(FILE_COLUMN)
-        compacted = self.spark.read.schema(newer.schema).parquet(*self._segments(v))
-        return compacted.unionByName(newer)
+            return live
+        newer = self._sink_files(self._uncovered(live, v))
+        return self.spark.read.schema(live.schema).parquet(*self._segments(v), *newer)

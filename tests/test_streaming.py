@@ -102,19 +102,19 @@ def test_stream_aggregates_do_not_depend_on_batch_split(spark):
         _land(spark, f"{base}/landing", [v], i)
     src = envelope_stream(spark, f"{base}/landing", max_files_per_trigger=1)
     orders = ingest.orders_from_messages(src)
-    ingest.run_to_end(start_update_log(sagg.revenue_by_product(orders), f"{base}/log", f"{base}/ck"))
+    ingest.run_to_end(start_update_log(sagg.revenue_by_product(orders), f"{base}/log", f"{base}/ck", ["product_name"]))
     latest = read_latest(spark, f"{base}/log", ["product_name"], ["product_name", "cents", "n_messages", "total_quantity"])
     got = {r.product_name: (r.total_revenue, r.n_messages, r.total_quantity) for r in sagg.finish_revenue(latest).collect()}
     assert got == {"lamp": (5.12, 3, 5), "desk": (2.5, 1, None), None: (4.0, 2, 5)}
-    assert len(glob.glob(f"{base}/log/batch_id=*")) >= 6  # one micro-batch per landed file at least
+    assert len(glob.glob(f"{base}/log/updates/batch_id=*")) >= 6  # one micro-batch per landed file at least
 
-    ingest.run_to_end(start_update_log(sagg.windowed_revenue(ingest.orders_from_messages(envelope_stream(spark, f"{base}/landing", 1))), f"{base}/wlog", f"{base}/wck"))
+    ingest.run_to_end(start_update_log(sagg.windowed_revenue(ingest.orders_from_messages(envelope_stream(spark, f"{base}/landing", 1))), f"{base}/wlog", f"{base}/wck", ["window_start", "product_name"]))
     w = read_latest(spark, f"{base}/wlog", ["window_start", "product_name"], ["window_start", "product_name", "cents", "n_messages"])
     got_w = sorted((r.product_name, r.n_messages, float(r.cents)) for r in w.collect())
     assert got_w == [("desk", 1, 2.5), ("lamp", 1, 3.1), ("lamp", 2, 2.02)]
 
     deduped = sagg.dedup_orders(ingest.orders_from_messages(envelope_stream(spark, f"{base}/landing", 1)))
-    ingest.run_to_end(start_update_log(deduped, f"{base}/dlog", f"{base}/dck"))
+    ingest.run_to_end(start_update_log(deduped, f"{base}/dlog", f"{base}/dck", ["order_id"]))
     cols = ["order_id", "product_name", "price", "quantity", "timestamp"]
     rows = read_latest(spark, f"{base}/dlog", ["order_id"], cols).collect()
     assert sorted(r.order_id for r in rows) == ["a", "b", "c", "d"]
@@ -122,7 +122,7 @@ def test_stream_aggregates_do_not_depend_on_batch_split(spark):
     # A restart that replays the same messages on a new landing copy adds no row for a seen id.
     _land(spark, f"{base}/landing", [values[0]], 100)
     again = sagg.dedup_orders(ingest.orders_from_messages(envelope_stream(spark, f"{base}/landing", 1)))
-    ingest.run_to_end(start_update_log(again, f"{base}/dlog", f"{base}/dck"))
+    ingest.run_to_end(start_update_log(again, f"{base}/dlog", f"{base}/dck", ["order_id"]))
     assert read_latest(spark, f"{base}/dlog", ["order_id"], cols).count() == 4
 
 
@@ -178,8 +178,11 @@ def test_compaction_swaps_atomically_and_stream_keeps_appending(spark):
     _land(spark, landing, [msg % 4], 4)
     ingest.run_to_end(ingest.stream_to_silver(spark, envelope_stream(spark, landing, 1), sink, ck))
     assert sorted(r.order_id for r in view.read().collect()) == ["o0", "o1", "o2", "o3", "o4"]
+    # A reader opens the large file and the one sink file written since.
+    opened = sorted(f.removeprefix(f"file://{base}/").split("/part-")[0] for f in view.read().inputFiles())
+    assert opened == ["compacted/v000000/segment", "sink"]
     view.compact()
-    assert view.current_version() == 1
+    assert view.compact() == view.current_version() == 1
     assert sorted(r.order_id for r in view.read().collect()) == ["o0", "o1", "o2", "o3", "o4"]
     # The second compaction wrote only the row the stream added after the first.
     assert spark.read.parquet(f"{base}/compacted/v000001/segment").count() == 1
@@ -224,10 +227,26 @@ def test_only_one_standard_json_object_is_an_order(spark):
 def test_new_checkpoint_over_an_old_update_log_is_refused(spark, tmp_path):
     _envelope(spark, [m[0] for m in MESSAGES]).write.parquet(f"{tmp_path}/landing")
     counts = sagg.product_message_counts(ingest.orders_from_messages(envelope_stream(spark, f"{tmp_path}/landing", 1)))
-    ingest.run_to_end(start_update_log(counts, f"{tmp_path}/log", f"{tmp_path}/checkpoint"))
-    ingest.run_to_end(start_update_log(counts, f"{tmp_path}/log", f"{tmp_path}/checkpoint"))
+    ingest.run_to_end(start_update_log(counts, f"{tmp_path}/log", f"{tmp_path}/checkpoint", ["product_name"]))
+    ingest.run_to_end(start_update_log(counts, f"{tmp_path}/log", f"{tmp_path}/checkpoint", ["product_name"]))
     with pytest.raises(ingest.CheckpointMismatchError):
-        start_update_log(counts, f"{tmp_path}/log", f"{tmp_path}/new")
+        start_update_log(counts, f"{tmp_path}/log", f"{tmp_path}/new", ["product_name"])
+
+
+def test_folded_update_log_is_read_from_its_latest_full_table(spark, tmp_path):
+    landing, log = f"{tmp_path}/landing", f"{tmp_path}/log"
+    columns = ["product_name", "n_messages"]
+    for i in range(5):
+        _land(spark, landing, ['{"order_id":"o%d","product_name":"%s","price":1.0}' % (i, "lamp" if i else "desk")], i)
+        counts = sagg.product_message_counts(ingest.orders_from_messages(envelope_stream(spark, landing, 1)))
+        ingest.run_to_end(start_update_log(counts, log, f"{tmp_path}/checkpoint", ["product_name"], fold_every=2))
+        latest = read_latest(spark, log, ["product_name"], columns)
+        assert {tuple(r) for r in latest.collect()} == {("desk", 1)} | ({("lamp", i)} if i else set())
+    assert len(list((tmp_path / "log" / "full").glob("batch_id=*"))) >= 2
+    # Updates before the latest full table play no part any more.
+    first = f"{log}/updates/batch_id=000000000000"
+    spark.createDataFrame([("ghost", 9)], "product_name string, n_messages long").write.mode("overwrite").parquet(first)
+    assert {r.product_name for r in read_latest(spark, log, ["product_name"], columns).collect()} == {"desk", "lamp"}
 
 
 def test_published_messages_hold_the_present_fields(spark):
