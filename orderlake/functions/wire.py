@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from orderlake.schemas import MESSAGE_COLUMNS
 
-# The producers' event-time format: to the second, no zone.
-WIRE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -18,11 +15,11 @@ def _col(c: Column | str) -> Column:
 def format_timestamp(ts: Column | str) -> Column:
     """An instant as UTC wall time ``yyyy-MM-dd HH:mm:ss``, fractions truncated.
 
-    Spark formats an instant in the session zone; shifting it by the session
-    zone's offset first makes the text UTC wall time in any session.
+    Counted from the epoch as a time without zone, so the session zone and its
+    clock changes play no part.
     """
-    shifted = F.to_utc_timestamp(_col(ts), F.current_timezone())
-    return F.date_format(shifted, WIRE_TIME_FORMAT)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (epoch + F.make_dt_interval(secs=F.unix_seconds(_col(ts)))).cast("string")
 
 
 def round_price(price: Column | str) -> Column:

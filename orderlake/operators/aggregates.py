@@ -16,6 +16,8 @@ from orderlake.functions.money import counted_price, counts_as_price, revenue_to
 DEFAULT_GRAIN = "day"
 # Calendar grains of date_trunc; any other text would silently give NULL periods.
 GRAINS = ("year", "quarter", "month", "week", "day", "hour", "minute", "second")
+# UTC has no clock changes, so these grains have a fixed length in seconds.
+FIXED_GRAINS = {"day": 86_400, "hour": 3_600, "minute": 60, "second": 1}
 
 
 def _cols(keys: str | Column | list) -> list:
@@ -64,14 +66,17 @@ def gold(silver: DataFrame) -> DataFrame:
 def period_start(ts: Column | str, grain: str = DEFAULT_GRAIN) -> Column:
     """First instant of the UTC calendar ``grain`` (hour, day, week, month, ...) holding ``ts``.
 
-    ``date_trunc`` works in the session zone, so the instant is moved to UTC wall
-    time, truncated and moved back; the result is the same in any session zone.
+    ``date_trunc`` works in the session zone, whose clock changes would shift some
+    periods; seconds since the epoch and dates give the same result in any session.
     """
     if grain not in GRAINS:
         raise ValueError(f"grain must be one of {', '.join(GRAINS)}, not {grain!r}")
     t = F.col(ts) if isinstance(ts, str) else ts
-    wall = F.to_utc_timestamp(t, F.current_timezone())
-    return F.from_utc_timestamp(F.date_trunc(grain, wall), F.current_timezone())
+    seconds = F.unix_seconds(t)
+    if grain in FIXED_GRAINS:
+        return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(FIXED_GRAINS[grain])))
+    day = F.date_from_unix_date(F.floor(seconds / FIXED_GRAINS["day"]).cast("int"))
+    return F.timestamp_seconds(F.unix_date(F.trunc(day, grain)).cast("long") * FIXED_GRAINS["day"])
 
 
 def revenue_by_time(silver: DataFrame, grain: str = DEFAULT_GRAIN, ts: str = "created_at") -> DataFrame:
@@ -81,7 +86,7 @@ def revenue_by_time(silver: DataFrame, grain: str = DEFAULT_GRAIN, ts: str = "cr
 
 def utc_hour_of_day(ts: Column | str) -> Column:
     t = F.col(ts) if isinstance(ts, str) else ts
-    return F.hour(F.to_utc_timestamp(t, F.current_timezone()))
+    return F.floor(F.pmod(F.unix_seconds(t), F.lit(FIXED_GRAINS["day"])) / FIXED_GRAINS["hour"]).cast("int")
 
 
 def normalised_status(status: Column | str = "status") -> Column:

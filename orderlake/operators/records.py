@@ -7,6 +7,8 @@ so every choice between records of one order is repeatable.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,26 +23,27 @@ def _is_final(status: Column) -> Column:
     return F.coalesce(normalised_status(status).isin(*FINAL_STATUSES), F.lit(False))
 
 
-def precedence(c: str = "") -> Column:
+# What settles a tie between records of one object.
+WITHIN_OBJECT = ("body", "element")
+
+
+def precedence(within_object: Sequence[str] = WITHIN_OBJECT) -> Column:
     """The struct whose maximum is the winning record of an order.
 
     Latest ``landed_at`` first; then a final status (completed or cancelled) over
     others; then the greatest ``object_key`` and ``body`` in binary order; the
     element position settles records of one array line.  The remaining fields
-    ride along so the winner's values come out of the same aggregate.
+    ride along so the winner's values come out of the same aggregate.  Records
+    already reduced to one per order and object need no ``within_object`` columns.
     """
-    p = f"{c}." if c else ""
     return F.struct(
-        F.col(f"{p}landed_at").alias("landed_at"),
-        _is_final(F.col(f"{p}status")).alias("is_final"),
-        F.col(f"{p}object_key").alias("object_key"),
-        F.col(f"{p}body").alias("body"),
-        F.col(f"{p}element").alias("element"),
-        *[F.col(f"{p}{n}").alias(n) for n in TYPED if n != "order_uuid"],
+        F.col("landed_at"),
+        _is_final(F.col("status")).alias("is_final"),
+        *[F.col(n) for n in ["object_key", *within_object, *TYPED] if n != "order_uuid"],
     )
 
 
-def latest_records(records: DataFrame) -> DataFrame:
+def latest_records(records: DataFrame, within_object: Sequence[str] = WITHIN_OBJECT) -> DataFrame:
     """One row per non-NULL order id: the winning record's fields plus its tie-break columns.
 
     ``max`` over a struct is an algebraic aggregate, combined map-side, so an id
@@ -49,7 +52,7 @@ def latest_records(records: DataFrame) -> DataFrame:
     won = (
         records.where(F.col("order_uuid").isNotNull())
         .groupBy("order_uuid")
-        .agg(F.max(precedence()).alias("w"))
+        .agg(F.max(precedence(within_object)).alias("w"))
     )
     return won.select("order_uuid", "w.*").drop("is_final")
 

@@ -110,19 +110,20 @@ def delete_customer_orders(spark: SparkSession, root: str, customer: int = ERASE
     return delete_customer(spark, table, f"{base}/gold", customer)
 
 
-KEYED_COLUMNS = rec.LATEST_COLUMNS + ["object_key", "body", "element"]
+KEYED_COLUMNS = rec.LATEST_COLUMNS + ["object_key"]
 
 
 def merge_latest(stored: DataFrame, incoming_records: DataFrame) -> DataFrame:
     """The keyed table after merging new records: per order id, the winner among stored and new.
 
-    Stored rows keep the tie-break columns of the record that won, so a stored
-    row and a new record are compared by the same rule as records among
-    themselves; merging the same records twice changes nothing.
+    Stored rows keep the landing time and object of the record that won.  The lines
+    of one object arrive together, so its own records are compared before the merge
+    and line texts are neither stored nor shuffled again.  Merging the same records
+    twice changes nothing.
     """
     new_latest = rec.latest_records(incoming_records).select(*KEYED_COLUMNS)
     both = stored.select(*KEYED_COLUMNS).unionByName(new_latest)
-    return rec.latest_records(both).select(*KEYED_COLUMNS)
+    return rec.latest_records(both, within_object=[]).select(*KEYED_COLUMNS)
 
 
 def silver_upsert_merge(spark: SparkSession, root: str, cutoff: _dt.datetime = MERGE_CUTOFF) -> DataFrame:
@@ -169,7 +170,7 @@ class IncrementalLoader:
         keys = f"{self.checkpoint}-pending/{run}"
         new.withColumn("run", F.lit(run)).write.parquet(keys)
         chosen = landed.join(self.spark.read.parquet(keys).select("object_key"), "object_key", "left_semi")
-        to_silver(json_records(orders_glob_lines(chosen.select(lines.columns)))).write.parquet(f"{self.silver_root}/run={run}")
+        to_silver(json_records(orders_glob_lines(chosen.select(lines.columns)), scan=lines)).write.parquet(f"{self.silver_root}/run={run}")
         return run
 
     def commit(self, run: str) -> None:

@@ -240,14 +240,16 @@ FROM (SELECT date_trunc('day', created_at) AS period, sum({CENTS}) AS cents FROM
 
 
 def revenue_change_day_over_day(spark: SparkSession, root: str) -> DataFrame:
-    """Daily revenue against the previous calendar day's, by an equi-join on the day."""
-    daily = _daily_cents(spark, root)
-    prev = daily.select(
-        (F.col("period") + F.expr("INTERVAL 24 HOURS")).alias("period"), F.col("cents").alias("prev_cents")
-    )
-    joined = daily.join(prev, "period", "left")
+    """Daily revenue against the previous calendar day's, NULL when that day has no orders.
+
+    A window over the daily rows, so the orders are read once and its single
+    ordered partition holds days.
+    """
+    w = Window.orderBy("period")
+    follows = F.lag("period").over(w) + F.expr("INTERVAL 24 HOURS") == F.col("period")
+    daily = _daily_cents(spark, root).withColumn("prev_cents", F.when(follows, F.lag("cents").over(w)))
     change = F.col("cents") - F.col("prev_cents")
-    return joined.select(
+    return daily.select(
         "period",
         F.col("cents").cast("double").alias("total_revenue"),
         F.col("prev_cents").cast("double").alias("previous_revenue"),
@@ -328,13 +330,13 @@ def customer_monthly_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct customers per cohort month (month of first order) and activity month.
 
     Rows are first reduced to distinct (customer, month) pairs, which caps what
-    even the busiest customer contributes at one row per month before the join.
+    even the busiest customer contributes at one row per month before the window.
     """
     s = silver(spark, root).where(F.col("customer_id").isNotNull() & F.col("created_at").isNotNull())
     active = s.select("customer_id", agg.period_start("created_at", "month").alias("activity_month")).distinct()
-    cohort = active.groupBy("customer_id").agg(F.min("activity_month").alias("cohort_month"))
+    cohort = F.min("activity_month").over(Window.partitionBy("customer_id"))
     return (
-        active.join(cohort, "customer_id")
+        active.withColumn("cohort_month", cohort)
         .groupBy("cohort_month", "activity_month")
         .agg(F.count(F.lit(1)).alias("n_customers"))
     )

@@ -59,7 +59,7 @@ def orders_glob_lines(lines: DataFrame) -> DataFrame:
     return lines.where(matches_orders_glob())
 
 
-def spread_for_parse(lines: DataFrame) -> DataFrame:
+def spread_for_parse(lines: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Spread lines over the session's cores when the scan yields fewer splits than that.
 
     JSON parsing is CPU-bound and a Parquet row group is the smallest scan split,
@@ -68,31 +68,15 @@ def spread_for_parse(lines: DataFrame) -> DataFrame:
     which stays balanced even when one object holds most lines (Spark sorts
     before a round-robin split, so a retried task gets the same rows).  A scan
     over many files already has enough splits and is left as it is, no shuffle.
+
+    ``scan`` is the stored table behind ``lines`` when a join lies between them:
+    counting the splits of a join would run it.
     """
     if lines.isStreaming:
         return lines
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    if _scan_splits(lines) >= cores:
-        return lines
-    return lines.repartition(cores)
-
-
-_SPLITS: dict[tuple[str, ...], int] = {}
-
-
-def _scan_splits(lines: DataFrame) -> int:
-    """Scan partitions of ``lines``, remembered per set of input files.
-
-    Planning a DataFrame into an RDD costs a few hundred milliseconds on every
-    call; the split count depends only on the files read, which ``inputFiles``
-    lists cheaply.  The count only steers parallelism, never results.
-    """
-    files = tuple(sorted(lines.inputFiles()))
-    if not files:
-        return lines.rdd.getNumPartitions()
-    if files not in _SPLITS:
-        _SPLITS[files] = lines.rdd.getNumPartitions()
-    return _SPLITS[files]
+    splits = (lines if scan is None else scan).rdd.getNumPartitions()
+    return lines if splits >= cores else lines.repartition(cores)
 
 
 def json_text(body: Column | str = "body") -> Column:
@@ -161,7 +145,7 @@ def _as_written(parsed: Column, quoted: Column) -> Column:
                     parsed["_corrupt_record"].alias("_corrupt_record"))
 
 
-def json_records(lines: DataFrame, exact_numbers: bool = False) -> DataFrame:
+def json_records(lines: DataFrame, exact_numbers: bool = False, scan: DataFrame | None = None) -> DataFrame:
     """Parse landed lines into order records with the six fields as text.
 
     Output: every input column, then ``element`` (position within an array line,
@@ -171,10 +155,11 @@ def json_records(lines: DataFrame, exact_numbers: bool = False) -> DataFrame:
     gives a record of NULL fields.  An ``order_id`` keeps the written form of a
     number; other numbers come in Java's form (``1e+16`` as ``1.0E16``), which types
     to the same value, unless ``exact_numbers`` asks for their written form too.
-    Lines where the two forms can differ are parsed a second time.
+    Lines where the two forms can differ are parsed a second time.  ``scan`` is
+    passed to ``spread_for_parse``.
     """
     texts = (
-        spread_for_parse(lines)
+        spread_for_parse(lines, scan)
         .where(F.col("body").isNotNull())
         .withColumn("_text", json_text("body"))
         .where(F.col("_text") != "")

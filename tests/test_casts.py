@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.functions.casts import cast_double, cast_int, cast_timestamp
 from orderlake.functions.wire import format_timestamp, round_price
+from orderlake.operators.aggregates import GRAINS, period_start, utc_hour_of_day
 from tests.helpers import as_utc, utc
 
 
@@ -67,3 +70,19 @@ def test_format_timestamp_utc_wall_time(spark):
 def test_exponents_truncate_and_trailing_newlines_are_no_times(spark):
     df = spark.createDataFrame([("1.99999999e0", "2026-04-01 10:00:00\n"), ("4821.9999999e0", "2026-04-01\n")], "n string, t string")
     assert [tuple(r) for r in df.select(cast_int("n"), cast_timestamp("t")).collect()] == [(1, None), (4821, None)]
+
+
+def test_utc_periods_and_texts_ignore_clock_changes_of_the_session(spark):
+    """02:30 UTC on 2026-03-08 is a wall time that New York skips."""
+    df = spark.sql("SELECT timestamp_seconds(1772937000) AS t")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert df.select(format_timestamp("t")).first()[0] == "2026-03-08 02:30:00"
+        starts = {g: df.select(F.unix_seconds(period_start("t", g))).first()[0] for g in GRAINS}
+        assert df.select(utc_hour_of_day("t")).first()[0] == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    expected = {"year": (1, 1), "quarter": (1, 1), "month": (3, 1), "week": (3, 2), "day": (3, 8), "hour": (3, 8, 2),
+                "minute": (3, 8, 2, 30), "second": (3, 8, 2, 30)}
+    assert starts == {g: int(dt.datetime(2026, *v, tzinfo=dt.timezone.utc).timestamp()) for g, v in expected.items()}
