@@ -8,10 +8,13 @@ Every dart has a coordinate and a height; each coordinate keeps its lowest dart.
 Only darts low enough to matter are thrown, about ``k ln k + 2k`` for a signature of
 ``k`` coordinates however many elements there are.
 
-Documents with an equal band of coordinates meet in a bucket. A bucket never
-makes all pairs: its documents are compared with a few centres, all of them with
-the least document first, and then, where that left a bucket in several classes,
-with centres drawn anew. The comparison is exact, over whole texts.
+Documents with an equal band of coordinates meet in a bucket. Its documents are
+first compared with a few centres, all of them with the least document, and then,
+where that left a bucket in several classes, with centres drawn anew. That joins
+large groups of copies without making their pairs. The documents of buckets that are
+still in several classes, such as many texts from one template, meet once more by
+their rarest shingles: two similar sets always share one among those, so no link
+within a bucket is lost. Every comparison is exact, over whole texts.
 """
 
 from __future__ import annotations
@@ -38,6 +41,8 @@ DARTS = COORDINATES * (np.log(COORDINATES) + 2)
 CELLS = np.r_[0, 2.0 ** np.arange(-4, 1), np.outer(2.0 ** np.arange(0, 11), (1.5, 2)).ravel()]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 LOW = np.uint64(0xFFFFFFFF)
+# Counters of elements; elements that share one only seem more common than they are.
+COUNTERS = 1 << 20
 
 
 @lru_cache(64)
@@ -127,6 +132,66 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILAR
     return shared.where(F.col("_shared") >= similarity * (F.col("_n") - F.col("_shared"))).select("a", "b")
 
 
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        elements = batch.column(0).flatten().to_numpy().view(np.uint32)
+        counts += np.bincount(elements % COUNTERS, minlength=COUNTERS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], names=["counter", "n"])
+
+
+def rare_elements(sets: DataFrame, similarity: float) -> DataFrame:
+    """The rarest elements of each set, one of which any two similar sets share: ``doc_id, size, place, element``.
+
+    All sets are put in one order, rare elements first. The first element that two similar
+    sets share has at most ``(1 - similarity) * size`` elements before it in either set.
+    """
+    table = sets.select("elements").mapInArrow(_counts, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[table["counter"]] = table["n"]
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Few sets at a time bound the memory of the numpy temporaries.
+        for batch in (whole.slice(at, 256) for whole in batches for at in range(0, len(whole), 256)):
+            sizes = batch.column(1).value_lengths().to_numpy()
+            elements = batch.column(1).flatten().to_numpy()
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            common = counts[elements.view(np.uint32) % COUNTERS]
+            order = np.lexsort((elements, common, row))
+            place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            # An element counted once is in no other set.
+            kept = (place <= (1 - similarity) * sizes[row] + 1e-6) & (common[order] > 1)
+            row = row[kept]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(row)), pa.array(sizes[row].astype(np.int32)), pa.array(place[kept].astype(np.int32)),
+                 pa.array(elements[order][kept])], names=["doc_id", "size", "place", "element"])
+
+    return sets.select("doc_id", "elements").mapInArrow(rarest, "doc_id long, size int, place int, element int")
+
+
+def pairs_by_rare_elements(sets: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of different classes, among them all that are similar.
+
+    Shared elements follow the first shared one, so its places bound the similarity. For
+    a similar pair, one of the two places is within the first ``(1 - s) / (1 + s)`` of its set.
+    """
+    rare = stored(rare_elements(sets, similarity).join(classes.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
+                  .withColumn("component", F.coalesce("component", "doc_id")), "rare-elements")
+    early = rare.where(F.col("place") <= (1 - similarity) / (1 + similarity) * F.col("size") + 1e-6)
+    x, y = early.alias("x"), rare.alias("y")
+    most_shared = F.least(F.expr("x.size - x.place"), F.expr("y.size - y.place"))
+    met = x.join(y, F.expr("x.element = y.element and x.component != y.component")).where(
+        most_shared + 1e-6 >= similarity / (1 + similarity) * F.expr("x.size + y.size"))
+    return met.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
+def joined_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` (``node, component``) after further ``links``."""
+    return stored(components(classes.where("node != component").select(F.col("component").alias("a"), F.col("node").alias("b"))
+                             .unionByName(links)), "classes")
+
+
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, class_id`` for each row of ``docs``; ``class_id`` is the least id of its class.
 
@@ -144,7 +209,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     banded = nodes.select("node", F.explode("bands").alias("band"))
     met = banded.groupBy("band").agg(
         F.count("*").alias("_count"), F.min("node").alias("least"), F.max("node").alias("most"),
-        *[F.min_by("node", F.xxhash64("node", "band", F.lit(k))).alias(f"drawn{k}") for k in range(2)]).where("_count > 1").drop("_count")
+        *[F.min_by("node", F.xxhash64("node", "band", F.lit(k))).alias(f"drawn{k}") for k in range(2)]).where("_count > 1")
     buckets = stored(banded.join(met, "band"), "buckets")
     wanted = buckets.select(F.col("node").alias("doc_id")).distinct()
     sets = stored(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -161,8 +226,16 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     apart = (drawn.join(class_a, "a", "left").join(class_b, "b", "left")
              .where(F.coalesce("_ca", "a") != F.coalesce("_cb", "b")).select("a", "b").join(first, ["a", "b"], "left_anti"))
     more = similar_pairs(apart, sets, similarity)
-    joined = classes.where("node != component").select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(more)
-    final = stored(components(joined), "classes")
+    final = joined_classes(classes, more)
+
+    # The centres make all pairs of up to three documents.
+    large = buckets.where("_count > 3").select("node", "band").join(final, "node", "left").select(
+        "node", "band", F.coalesce("component", "node").alias("component"))
+    several = large.groupBy("band").agg(F.min("component").alias("_least"), F.max("component").alias("_most")).where("_least != _most")
+    open_nodes = stored(large.join(several, "band", "left_semi").select(F.col("node").alias("doc_id")).distinct(), "open-nodes")
+    if not open_nodes.isEmpty():
+        open_sets = sets.join(open_nodes, "doc_id", "left_semi")
+        final = joined_classes(final, similar_pairs(pairs_by_rare_elements(open_sets, final, similarity), sets, similarity))
 
     named = nodes.select("content", "node").join(final, "node", "left").select(
         "content", F.coalesce("component", "node").alias("class_id"))

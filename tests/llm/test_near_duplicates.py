@@ -65,6 +65,21 @@ def test_classes_equal_brute_force(documents):
     assert {r.doc_id: r.class_id for r in nd.duplicate_classes(docs).collect()} == brute_force(rows)
 
 
+def test_families_of_one_template_are_found(documents):
+    rng = random.Random(5)
+    template = [f"t{k}" for k in range(182)]
+    texts = []
+    for family in range(200):
+        own = [f"f{family}x{k}" for k in range(5)]
+        texts += [" ".join(template + own + [f"m{family}y{member}z{k}" for k in range(19)]) for member in range(2)]
+    rows = list(enumerate(texts))
+    rng.shuffle(rows)
+    sets = [shingles(texts[k]) for k in range(3)]
+    assert similarity(sets[0], sets[2]) < 0.8 <= similarity(sets[0], sets[1])
+    got = {r.doc_id: r.class_id for r in nd.duplicate_classes(documents(rows)).collect()}
+    assert got == {k: k - k % 2 for k in range(400)}
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = random.Random(2)
     base = [f"w{rng.randrange(900)}" for _ in range(600)]
