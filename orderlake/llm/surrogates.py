@@ -41,6 +41,8 @@ ENTITIES = re.compile(r"""
 """, re.VERBOSE)
 NAMES = re.compile(r"\b(Mrs|Mr|Ms|Miss|Herr|Frau|Mme|Madame|Monsieur|Señora|Señor|Sra|Sr)(\.?\s+)([^\W\d_]{2,})(?:(\s+)([^\W\d_]{2,}))?")
 HINT = re.compile(r"[\d@]|\b(?:M[rsm]|Miss|Herr|Frau|Mad|Monsieur|Señor|Sr)")
+# Entities without a digit or an @ hold one of these, in any case.
+MARKS = ("akia", "password", "token", "secret", "api")
 
 
 class Permutation:
@@ -121,7 +123,9 @@ class Surrogates:
     def replace(self, text: str) -> tuple[str, int]:
         """The text with surrogates and the number of entities replaced."""
         if not HINT.search(text):
-            return text, 0
+            folded = text.casefold()
+            if not any(mark in folded for mark in MARKS):
+                return text, 0
         found = 0
 
         def entity(m: re.Match) -> str:
