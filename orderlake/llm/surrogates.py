@@ -33,7 +33,8 @@ ROUNDS = 6
 ENTITIES = re.compile(r"""
     (?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
   | (?P<aws_key>\bAKIA[A-Z0-9]{16}\b)
-  | (?P<secret>(?<=password=)[^\s"']{6,}|(?<=token\ =\ ")[^\s"]{6,}(?=")|(?<=token=)[^\s"']{6,}|(?<=secret=)[^\s"']{6,}|(?<=api_key=)[^\s"']{6,})
+  | (?i:password|token|secret|api[_-]?key)["']?[ \t]*(?::=|=>|[=:])[ \t]*["']?
+    (?P<secret>(?<=")[^"\n]+(?=")|(?<=')[^'\n]+(?=')|[^\s"']{6,})
   | (?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))
   | (?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\d)|(?<![\w(])\(\d{3}\)\ ?\d{3}-\d{4}(?!\d))
   | (?P<national_id>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))
@@ -101,6 +102,9 @@ class Surrogates:
         if kind == "aws_key":
             return "AKIA" + self.code(text[4:], kind)
         if kind == "secret":
+            known = ENTITIES.fullmatch(text)
+            if known and known.lastgroup in ("email", "aws_key"):
+                return self.entity(known.lastgroup, text)
             return (self.hex if re.fullmatch("[0-9a-f]+", text) else self.words)(text, kind)
         if kind == "ip":
             return self.digits(text, kind, valid_ip)
@@ -130,9 +134,11 @@ class Surrogates:
 
         def entity(m: re.Match) -> str:
             nonlocal found
-            new = self.entity(m.lastgroup, m[0])
-            found += new != m[0]
-            return new
+            old = m[m.lastgroup]
+            new = self.entity(m.lastgroup, old)
+            found += new != old
+            # Only a secret has text before it in the match: its key name.
+            return m[0].removesuffix(old) + new
 
         def person(m: re.Match) -> str:
             nonlocal found
