@@ -40,8 +40,11 @@ ENTITIES = re.compile(r"""
   | (?P<national_id>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))
   | (?P<card>(?<![\d.])\d(?:[ -]?\d){12,18}(?!\d))
 """, re.VERBOSE)
-NAMES = re.compile(r"\b(Mrs|Mr|Ms|Miss|Herr|Frau|Mme|Madame|Monsieur|Señora|Señor|Sra|Sr)(\.?\s+)([^\W\d_]{2,})(?:(\s+)([^\W\d_]{2,}))?")
-HINT = re.compile(r"[\d@]|\b(?:M[rsm]|Miss|Herr|Frau|Mad|Monsieur|Señor|Sr)")
+TITLES = ["Mrs", "Mr", "Ms", "Miss", "Herr", "Herrn", "Frau", "Mme", "Madame", "Mlle", "Mademoiselle", "Monsieur",
+          "Señorita", "Señora", "Señor", "Srta", "Sra", "Sr", "Dra", "Dr", "Doctor", "Professor", "Prof"]
+TITLE = rf"(?:{'|'.join(TITLES)})\b"
+NAMES = re.compile(rf"\b{TITLE}\.?\s+(?!{TITLE})([^\W\d_]{{2,}})(?:\s+(?!{TITLE})([^\W\d_]{{2,}}))?")
+HINT = re.compile(r"[\d@]")
 # Entities without a digit or an @ hold one of these, in any case.
 MARKS = ("akia", "password", "token", "secret", "api")
 
@@ -126,10 +129,6 @@ class Surrogates:
 
     def replace(self, text: str) -> tuple[str, int]:
         """The text with surrogates and the number of entities replaced."""
-        if not HINT.search(text):
-            folded = text.casefold()
-            if not any(mark in folded for mark in MARKS):
-                return text, 0
         found = 0
 
         def entity(m: re.Match) -> str:
@@ -140,16 +139,18 @@ class Surrogates:
             # Only a secret has text before it in the match: its key name.
             return m[0].removesuffix(old) + new
 
-        def person(m: re.Match) -> str:
-            nonlocal found
-            names = [n for n in (m[3], m[5]) if n and n[0].isupper()]
-            if not names or names[0] != m[3]:
-                return m[0]
-            found += 1
-            last = m[5] if len(names) == 1 else self.name(m[5])
-            return m[1] + m[2] + self.name(m[3]) + (m[4] + last if m[4] else "")
-
-        return NAMES.sub(person, ENTITIES.sub(entity, text)), found
+        folded = text.casefold()
+        if HINT.search(text) or any(mark in folded for mark in MARKS):
+            text = ENTITIES.sub(entity, text)
+        if not any(title in text for title in TITLES):
+            return text, found
+        names = {n: self.name(n) for m in NAMES.finditer(text) if m[1][0].isupper() for n in m.groups() if n and n[0].isupper()}
+        if not names:
+            return text, found
+        # Names known from a title are replaced wherever the text has them, with a title or without.
+        one = rf"\b(?:{'|'.join(names)})\b"
+        text, people = re.subn(rf"{one}(?:\s+{one})*", lambda m: re.sub(r"\w+", lambda n: names[n[0]], m[0]), text)
+        return text, found + people
 
 
 @lru_cache(4)
@@ -161,7 +162,7 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text`` and a column ``n_replaced``.
 
     Finds e-mail and IP addresses, phone and card numbers, national ids, access
-    keys and secrets, and names after a title. Keep ``key`` secret: with it the
+    keys and secrets, and all mentions of names that follow a title somewhere in the text. Keep ``key`` secret: with it the
     originals could be searched for. Null texts stay null; other columns stay as they are.
     """
     secret = blake2b(key.encode()).digest()
