@@ -19,73 +19,65 @@ counted in salted groups, so a length that many pieces share is spread out.
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from array import array
 from base64 import b64decode
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.store import read_table, stored
+from orderlake.llm.text_arrays import row_slices
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
 RANK_GROUP = 2048
-# Encoded text units each Python worker keeps before it starts anew.
-REMEMBERED_UNITS = 600_000
 
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Byte-level BPE never joins across the last white-space character before a word,
-# so a text is encoded as the sequence of its units.
-UNITS = re.compile(f"[{_SPACE}]?[^{_SPACE}]+(?:[{_SPACE}]+(?![^{_SPACE}]))?|[{_SPACE}]+(?![^{_SPACE}])")
-CONTINUES = re.compile(f"[{_SPACE}][^{_SPACE}]")
 
 
-class UnitEncoder:
-    """Encodes texts by their units, remembering the ids of units met before."""
+class TextEncoder:
+    """Byte-level BPE ids of texts, as little-endian unsigned 32-bit integers.
 
-    def __init__(self, ranks: bytes):
+    ``added`` maps the texts of added tokens to their ids. They are cut out of a text
+    first, and what lies between them is encoded as texts of their own. Nothing is
+    remembered from one text to the next.
+    """
+
+    def __init__(self, ranks: bytes, added: tuple[tuple[str, int], ...] = ()):
         import tiktoken
 
         pairs = [line.split() for line in ranks.splitlines()]
         tokens = {b64decode(token): int(rank) for token, rank in pairs}
         self.encoding = tiktoken.Encoding("byte-level", pat_str=TOKEN_PATTERN, special_tokens={}, mergeable_ranks=tokens)
-        self.widths = np.zeros(max(tokens.values()) + 1, np.int64)
-        self.widths[list(tokens.values())] = [len(token) for token in tokens]
-        self.known: dict[str, bytes] = {}
-
-    def learn(self, units: set[str]) -> None:
-        """Encodes new units as one text, which has a token boundary wherever a unit begins with a space."""
-        joined = [u for u in units if CONTINUES.match(u)]
-        for unit in units.difference(joined):
-            self.known[unit] = array("I", self.encoding.encode_ordinary(unit)).tobytes()
-        if joined:
-            ids = self.encoding.encode_to_numpy("".join(joined)).astype("<u4")
-            ends = np.cumsum([len(u.encode()) for u in joined])
-            cuts = [0, *(4 * np.searchsorted(np.cumsum(self.widths[ids]), ends) + 4).tolist()]
-            data = ids.tobytes()
-            self.known.update((u, data[a:b]) for u, a, b in zip(joined, cuts, cuts[1:]))
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > REMEMBERED_UNITS:
-            self.known.clear()
-        split = [UNITS.findall(t) for t in texts]
-        self.learn(set().union(*split).difference(self.known))
-        return [b"".join(map(self.known.__getitem__, units)) for units in split]
+        self.added = {text: id_.to_bytes(4, "little") for text, id_ in added}
+        self.cuts = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or "(?!)")
+
+    def plain(self, text: str) -> bytes:
+        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+
+    def __call__(self, text: str) -> bytes:
+        found = self.cuts.findall(text)
+        if not found:
+            return self.plain(text)
+        return b"".join(self.plain(part) + self.added.get(token, b"") for part, token in zip(self.cuts.split(text), [*found, ""]))
 
 
 @lru_cache(1)
-def unit_encoder(ranks: bytes) -> UnitEncoder:
-    return UnitEncoder(ranks)
+def text_encoder(ranks: bytes, added: tuple[tuple[str, int], ...]) -> TextEncoder:
+    return TextEncoder(ranks, added)
+
+
+def added_tokens(tokenizer_json: str) -> tuple[tuple[str, int], ...]:
+    """Text and id of each added token of a tokenizer file in JSON."""
+    with open(tokenizer_json, encoding="utf-8") as f:
+        return tuple((t["content"], t["id"]) for t in json.load(f)["added_tokens"])
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
@@ -97,20 +89,22 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     checksum of a piece's ids as little-endian unsigned 32-bit integers; with
     ``with_ids`` those bytes are returned too. Repeated rows are packed repeatedly.
     ``tokenizer_file`` holds a byte-level BPE vocabulary, a line of base64 token and
-    rank each; strings of special tokens in a text are ordinary text.
+    rank each. If a JSON file of the same name lies beside it, the added tokens it
+    lists are found in texts too, as the tokenizers library does.
     """
     with open(tokenizer_file, "rb") as f:
-        shared = docs.sparkSession.sparkContext.broadcast(f.read())
+        ranks = f.read()
+    beside = os.path.splitext(tokenizer_file)[0] + ".json"
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, added_tokens(beside) if os.path.exists(beside) else ()))
     end = END_OF_DOCUMENT.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = text_encoder(*shared.value)
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
+            for part in row_slices(batch, 1):
                 out: list[list] = [[], [], [], [], [], []]
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                for doc_id, ids in zip(part.column(0).to_pylist(), unit_encoder(shared.value)(texts)):
-                    ids += end
+                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                    ids = encoder(text or "") + end
                     n = len(ids) // 4
                     stop = n - (n - 1) // capacity * capacity
                     start = piece = 0

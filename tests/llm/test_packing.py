@@ -16,11 +16,10 @@ def test_pieces_hold_the_ids_of_whole_texts(documents, tokenizer_dir):
     rng = random.Random(5)
     signs = [" ", "  ", "\n", "\t", " ", "　", "\x1c", "'s", "don't", "é", "9", ".", "!", "<|endoftext|>", "中"]
     texts = ["".join(rng.choice(signs) for _ in range(rng.randint(0, 40))) for _ in range(300)]
-    texts += [None, "", " ", "word " * 3000, "x" * 5000]
+    texts += [None, "", " ", "word " * 3000, "x" * 5000, "a <|endoftext|> b", "<|endoftext|><|endoftext|>\n"]
     docs = documents(list(enumerate(texts)))
     rows = packing.token_pieces(docs, str(tokenizer_dir / "byte_bpe_50k.tiktoken"), 64, with_ids=True).collect()
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     by_doc = defaultdict(list)
     for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
         assert len(r.ids) == 4 * r.length and r.ids_crc32 == crc32(r.ids)
