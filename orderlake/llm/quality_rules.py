@@ -5,16 +5,20 @@ repeated lines, repeated passages). For every language and source the minimum
 covariance determinant (MCD) estimate gives the centre and scatter of the
 ordinary documents, and a document too far from them by Mahalanobis distance is
 rejected. The estimate comes from concentration steps: keep the nearest three
-quarters of a group, take their mean and covariance, and repeat until the
+quarters of a group, take their mean and covariance, and repeat until the group's
 determinant stops falling. A step is two aggregations over one narrow stored
 table for all groups at once; a large source combines before the shuffle.
 
+A source with few documents says little about what is ordinary there, so its
+estimate is mixed with its language's, and that one with the whole corpus's, each
+by a weight that grows smoothly with the number of documents.
+
 Everything here is DataFrame and SQL functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.store import read_table, stored
@@ -38,8 +42,10 @@ COVERAGE = 0.75
 # Makes the scatter of the nearest 75% of normal rows in four dimensions unbiased.
 CONSISTENCY = 1.49
 MAX_DISTANCE = 45.0
-MIN_GROUP = 200
-MAX_STEPS = 8
+# Documents at which a group's own estimate and that of the wider group weigh the same.
+HALF_WEIGHT = 100
+LEVELS = ("site", "lang", "all")
+PAIRS = [(i, j) for i in range(len(STATISTICS)) for j in range(i + 1)]
 
 
 def text_statistics(docs: DataFrame, keys: list[str]) -> DataFrame:
@@ -76,20 +82,6 @@ def text_statistics(docs: DataFrame, keys: list[str]) -> DataFrame:
         F.expr(f"if(size(array_distinct(_windows)) = size(_windows), 0L, {repeated})").alias("n_repeat_words"))
 
 
-def site_groups(stats: DataFrame) -> DataFrame:
-    """The estimation group of each ``lang, source``.
-
-    Sources with fewer than ``MIN_GROUP`` documents share a group per language,
-    and languages with too few of those share one group.
-    """
-    counts = stats.groupBy("lang", "source").agg(F.count("*").alias("_n"))
-    small = F.col("_n") < MIN_GROUP
-    pooled = F.sum(F.when(small, F.col("_n"))).over(Window.partitionBy("lang"))
-    group = (F.when(~small, F.to_json(F.struct("lang", "source"), {"ignoreNullFields": "false"}))
-             .when(pooled >= MIN_GROUP, F.to_json(F.struct("lang"), {"ignoreNullFields": "false"})).otherwise("{}"))
-    return counts.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), group.alias("_group"))
-
-
 def distance(names: list[str] = NAMES) -> Column:
     """Squared Mahalanobis distance from columns ``m_<a>`` (centre) and ``l_<i>_<j>`` (Cholesky factor)."""
     steps: list[Column] = []
@@ -115,38 +107,66 @@ def factored(estimates: DataFrame, names: list[str] = NAMES) -> DataFrame:
                 rest = rest - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
             estimates = estimates.withColumn(f"l_{i}_{j}", rest / F.col(f"l_{j}_{j}"))
     log_det = sum((2 * F.ln(f"l_{j}_{j}") for j in range(1, len(names))), 2 * F.ln("l_0_0"))
-    kept = ["_group", *[f"m_{a}" for a in names], *[f"l_{i}_{j}" for i in range(len(names)) for j in range(i + 1)]]
-    return estimates.select(*kept, log_det.alias("log_det"))
+    return estimates.withColumn("log_det", log_det)
 
 
 def robust_estimates(vectors: DataFrame) -> DataFrame:
-    """MCD centre and Cholesky factor per ``_group`` of stored ``vectors``.
+    """MCD centre ``m_*``, covariance ``c_*`` and number of rows ``n`` per ``_group`` of stored ``vectors``.
 
-    Quantiles are taken over values rounded to hundredths, which bounds the
-    memory of a group and makes results independent of the order of rows.
+    Each group takes steps until its own determinant falls no further. Quantiles are
+    taken over values rounded to hundredths, which bounds the memory of a group and
+    makes results independent of the order of rows.
     """
     floors = [floor ** 2 for _, floor in STATISTICS.values()]
     quartiles = vectors.groupBy("_group").agg(
-        *[F.expr(f"percentile(round({a}, 2), array(0.25, 0.5, 0.75))").alias(a) for a in NAMES])
-    zero = F.lit(0.0)
-    start = quartiles.select("_group", *[F.col(a)[1].alias(f"m_{a}") for a in NAMES], *[
-        (F.pow((F.col(a)[2] - F.col(a)[0]) / 1.349, 2) + floors[i] if i == j else zero).alias(f"c_{i}_{j}")
+        F.count("*").alias("n"), *[F.expr(f"percentile(round({a}, 2), array(0.25, 0.5, 0.75))").alias(a) for a in NAMES])
+    start = quartiles.select("_group", "n", *[F.col(a)[1].alias(f"m_{a}") for a in NAMES], *[
+        (F.pow((F.col(a)[2] - F.col(a)[0]) / 1.349, 2) + floors[i] if i == j else F.lit(0.0)).alias(f"c_{i}_{j}")
         for i, a in enumerate(NAMES) for j in range(i + 1)])
-    estimates = stored(factored(start), "mcd")
-    lowest = None
-    for _ in range(MAX_STEPS):
-        near = vectors.join(estimates, "_group").select("_group", *NAMES, F.round(F.ln(distance() + 1e-6), 2).alias("_d"))
+    # The spread of quartiles is no covariance of a subset, so its determinant is no bound.
+    moving = stored(factored(start).withColumn("log_det", F.lit(float("inf"))), "mcd")
+    settled = []
+    while not moving.isEmpty():
+        near = vectors.join(moving, "_group").select("_group", *NAMES, F.round(F.ln(distance() + 1e-6), 2).alias("_d"))
         limits = stored(near.groupBy("_group").agg(F.expr(f"percentile(_d, {COVERAGE})").alias("_limit")), "mcd-limits")
         nearest = near.join(limits, "_group").where("_d <= _limit")
         moments = nearest.groupBy("_group").agg(*[F.avg(a).alias(f"m_{a}") for a in NAMES], *[
-            (F.covar_pop(a, NAMES[j]) * CONSISTENCY + (floors[i] if i == j else 0.0)).alias(f"c_{i}_{j}")
-            for i, a in enumerate(NAMES) for j in range(i + 1)])
-        estimates = stored(factored(moments), "mcd")
-        total = estimates.agg(F.sum("log_det")).first()[0] or 0.0
-        if lowest is not None and total > lowest - 0.01:
-            break
-        lowest = total
-    return estimates
+            (F.covar_pop(NAMES[i], NAMES[j]) * CONSISTENCY + (floors[i] if i == j else 0.0)).alias(f"c_{i}_{j}") for i, j in PAIRS])
+        before = moving.select("_group", "n", F.col("log_det").alias("_before"))
+        stepped = stored(factored(moments.join(before, "_group")), "mcd")
+        falls = F.col("log_det") < F.col("_before") - 0.01
+        settled.append(stepped.where(~falls).drop("_before"))
+        moving = stored(stepped.where(falls).drop("_before"), "mcd")
+    found = settled[0] if settled else moving
+    for more in settled[1:]:
+        found = found.unionByName(more)
+    return found.select("_group", "n", *[f"m_{a}" for a in NAMES], *[f"c_{i}_{j}" for i, j in PAIRS])
+
+
+def mixed_with(own: DataFrame, wider: DataFrame, link: str) -> DataFrame:
+    """Estimates ``own`` mixed with those of the ``wider`` group that column ``link`` names.
+
+    The mean and covariance of a mixture of both, weighed by the number of documents.
+    """
+    prefixed = wider.select(F.col("_group").alias(link), *[F.col(c).alias(f"w_{c}") for c in wider.columns if c[:2] in ("m_", "c_")])
+    w = F.col("n") / (F.col("n") + HALF_WEIGHT)
+    apart = [F.col(f"m_{a}") - F.col(f"w_m_{a}") for a in NAMES]
+    return own.join(prefixed, link).select(
+        "_group", *[c for c in own.columns if c in LEVELS], "n",
+        *[(w * F.col(f"m_{a}") + (1 - w) * F.col(f"w_m_{a}")).alias(f"m_{a}") for a in NAMES],
+        *[(w * F.col(f"c_{i}_{j}") + (1 - w) * F.col(f"w_c_{i}_{j}") + w * (1 - w) * apart[i] * apart[j]).alias(f"c_{i}_{j}")
+          for i, j in PAIRS])
+
+
+def site_estimates(vectors: DataFrame) -> DataFrame:
+    """Centre and Cholesky factor for each ``site`` of stored ``vectors`` (with ``site, lang, all``)."""
+    levels = vectors.select(F.explode(F.array(*LEVELS)).alias("_group"), *NAMES)
+    found = stored(robust_estimates(stored(levels, "mcd-levels")), "mcd-estimates")
+    groups = stored(vectors.select(*LEVELS).distinct(), "mcd-groups")
+    whole = found.join(groups.select(F.col("all").alias("_group")).distinct(), "_group")
+    langs = mixed_with(found.join(groups.select(F.col("lang").alias("_group"), "all").distinct(), "_group"), whole, "all")
+    sites = mixed_with(found.join(groups.select(F.col("site").alias("_group"), "lang"), "_group"), langs, "lang")
+    return factored(sites).withColumnRenamed("_group", "site").select("site", *[f"m_{a}" for a in NAMES], *[f"l_{i}_{j}" for i, j in PAIRS])
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
@@ -158,14 +178,12 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     """
     failed = f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     stats = stored(text_statistics(docs, ["doc_id", "lang", "source"]).withColumn("base_failed", F.expr(failed)), "text-statistics")
-    passed = stats.where("not base_failed")
-    groups = stored(site_groups(passed), "mcd-groups")
-    vectors = stored(
-        passed.join(groups, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")))
-        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "_group",
-                *[F.expr(e).alias(a) for a, (e, _) in STATISTICS.items()]), "text-vectors")
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    judged = (vectors.join(robust_estimates(vectors), "_group").select(*columns, distance().alias("distance"))
+    lang, source = "isnull(lang), lang", "isnull(source), source"
+    vectors = stored(stats.where("not base_failed").select(
+        *columns, F.expr(f"xxhash64('site', {lang}, {source})").alias("site"), F.expr(f"xxhash64('lang', {lang})").alias("lang"),
+        F.lit(0).cast("long").alias("all"), *[F.expr(e).alias(a) for a, (e, _) in STATISTICS.items()]), "text-vectors")
+    judged = (vectors.join(site_estimates(vectors), "site").select(*columns, distance().alias("distance"))
               .withColumn("kept", F.col("distance") <= MAX_DISTANCE))
     rejected = stats.where("base_failed").select(*columns, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept"))
     return judged.unionByName(rejected)

@@ -6,7 +6,10 @@ import random
 import re
 from collections import Counter
 
-from orderlake.llm.quality_rules import quality_verdicts
+import numpy as np
+
+from orderlake.llm import quality_rules
+from orderlake.llm.quality_rules import NAMES, STATISTICS, quality_verdicts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -46,5 +49,36 @@ def test_junk_is_rejected_and_prose_stays(documents):
     assert not any(kept[i] for i in range(len(prose), len(rows)))
 
 
+def concentrated(x):
+    """Minimum covariance determinant of one group by concentration steps, in numpy."""
+    floors = np.diag([floor ** 2 for _, floor in STATISTICS.values()])
+    low, centre, high = np.percentile(np.round(x, 2), [25, 50, 75], axis=0)
+    scatter, before = np.diag(((high - low) / 1.349) ** 2) + floors, np.inf
+    while True:
+        off = x - centre
+        d = np.round(np.log(np.einsum("ij,jk,ik->i", off, np.linalg.inv(scatter), off) + 1e-6), 2)
+        near = x[d <= np.percentile(d, 75)]
+        centre, scatter = near.mean(0), np.cov(near.T, bias=True) * quality_rules.CONSISTENCY + floors
+        now = np.linalg.slogdet(scatter)[1]
+        if now >= before - 0.01:
+            return centre, scatter
+        before = now
+
+
+def test_estimates_equal_numpy(spark):
+    rng = np.random.default_rng(3)
+    groups = {g: rng.normal(size=(n, 4)) @ rng.normal(size=(4, 4)) + (rng.random((n, 1)) < 0.1) * 9
+              for g, n in ((1, 1), (2, 7), (3, 300), (4, 2000))}
+    rows = [(g, *map(float, v)) for g, x in groups.items() for v in x]
+    vectors = spark.createDataFrame(rows, ["_group", *NAMES])
+    found = {r["_group"]: r for r in quality_rules.robust_estimates(vectors).collect()}
+    assert found.keys() == groups.keys()
+    for g, x in groups.items():
+        centre, scatter = concentrated(x)
+        assert found[g]["n"] == len(x)
+        assert np.allclose([found[g][f"m_{a}"] for a in NAMES], centre, atol=1e-6)
+        assert np.allclose([found[g][f"c_{i}_{j}"] for i, j in quality_rules.PAIRS], [scatter[i, j] for i, j in quality_rules.PAIRS], atol=1e-6)
+
+
 def test_empty_table(documents):
     assert quality_verdicts(documents([])).count() == 0
