@@ -89,11 +89,15 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 class SpanHasher:
-    """64-bit hashes of any byte spans of ``data``, by differences of one running sum."""
+    """64-bit hashes of any spans of ``data``, by differences of one running sum.
 
-    def __init__(self, data: np.ndarray):
+    ``data`` holds bytes, or other items with a random 64-bit code for each in ``codes``.
+    """
+
+    def __init__(self, data: np.ndarray, codes: np.ndarray | None = None):
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(byte_codes()[data] * _powers(_MULTIPLIER, len(data)), out=self.sums[1:])
+        codes = byte_codes()[data] if codes is None else codes
+        np.cumsum(codes * _powers(_MULTIPLIER, len(data)), out=self.sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         own = (self.sums[ends] - self.sums[starts]) * _powers(_INVERSE, len(self.sums))[starts]
