@@ -197,12 +197,12 @@ def templates(pages: DataFrame) -> DataFrame:
     read_pages = pages.where("host is not null").select("host", "html").mapInArrow(read, f"host string, page long, tokens {TOKENS}")
     # Copies of a page say nothing about the template, so each text counts once.
     different = stored(read_pages.groupBy("host", "page").agg(F.first("tokens").alias("tokens")), "page-tokens")
-    sizes = different.groupBy("host").agg(F.count("*").alias("pages"))
+    sizes = stored(different.groupBy("host").agg(F.count("*").alias("pages")), "host-pages")
     tokens = different.select("host", "page", F.explode("tokens").alias("t")).select("host", "page", "t.*")
     vectors = tokens.groupBy("host", "token", "parent", "is_text").agg(
         F.count("*").alias("on_pages"), F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.sum("chars").alias("chars"), F.sum("links").alias("links"))
     # At most 1 / SLOT_SHARE times the tokens of a page are left for a host.
-    frequent = vectors.join(sizes, "host").where(F.col("on_pages") >= SLOT_SHARE * F.col("pages"))
+    frequent = stored(vectors.join(sizes, "host").where(F.col("on_pages") >= SLOT_SHARE * F.col("pages")), "host-tokens")
     return frequent.groupBy("host").applyInPandas(host_template, "host string, fixed array<long>, lists array<long>")
 
 
