@@ -16,20 +16,39 @@ from orderlake.llm.quality_rules import quality_verdicts
 from orderlake.llm.store import read_table, stored
 from orderlake.llm.surrogates import with_surrogates
 
+ROW = "_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, so that each is judged by its own text and dropped alone.
+
+    Ids are the numbers where they tell rows apart, which makes runs repeatable. Where
+    some are null or repeated, rows are counted and stored with their numbers.
+    """
+    ids = docs.groupBy("doc_id").count()
+    if ids.where("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id").cast("long"))
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """Numbered documents with the row number as their id."""
+    return docs.withColumn("doc_id", F.col(ROW)).drop(ROW)
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    rejected = stored(quality_verdicts(docs).where("not kept").select("doc_id").distinct(), "rejected")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    rejected = stored(quality_verdicts(by_row(rows)).where("not kept").select(F.col("doc_id").alias(ROW)), "rejected")
+    return rows.join(rejected, ROW, "left_anti").select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near duplicates, the one with the least id."""
-    classes = stored(duplicate_classes(docs), "duplicate-classes")
-    dropped = stored(classes.where("doc_id != class_id").select("doc_id").distinct(), "dropped")
-    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    repeated = classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    """One document of each class of near duplicates, the first one."""
+    rows = numbered(docs)
+    classes = stored(duplicate_classes(by_row(rows)), "duplicate-classes")
+    dropped = stored(classes.where("doc_id != class_id").select(F.col("doc_id").alias(ROW)), "dropped")
+    return rows.join(dropped, ROW, "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +59,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them: not at all, once or twice."""
-    copies = stored(mixed_documents(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")), "copies")
-    taken = docs.join(copies.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    rows = numbered(docs)
+    copies = stored(mixed_documents(by_row(rows)).where("copies > 0").select(F.col("doc_id").alias(ROW), F.col("copies").alias("_copies")), "copies")
+    taken = rows.join(copies, ROW).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    return taken.select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
