@@ -136,7 +136,7 @@ def robust_estimates(vectors: DataFrame) -> DataFrame:
         stepped = stored(factored(moments.join(before, "_group")), "mcd")
         falls = F.col("log_det") < F.col("_before") - 0.01
         settled.append(stepped.where(~falls).drop("_before"))
-        moving = stored(stepped.where(falls).drop("_before"), "mcd")
+        moving = stepped.where(falls).drop("_before")
     found = settled[0] if settled else moving
     for more in settled[1:]:
         found = found.unionByName(more)
@@ -165,8 +165,8 @@ def site_estimates(vectors: DataFrame) -> DataFrame:
     groups = stored(vectors.select(*LEVELS).distinct(), "mcd-groups")
     whole = found.join(groups.select(F.col("all").alias("_group")).distinct(), "_group")
     langs = mixed_with(found.join(groups.select(F.col("lang").alias("_group"), "all").distinct(), "_group"), whole, "all")
-    sites = mixed_with(found.join(groups.select(F.col("site").alias("_group"), "lang"), "_group"), langs, "lang")
-    return factored(sites).withColumnRenamed("_group", "site").select("site", *[f"m_{a}" for a in NAMES], *[f"l_{i}_{j}" for i, j in PAIRS])
+    sites = mixed_with(found.join(groups.select(F.col("site").alias("_group"), "lang"), "_group"), stored(langs, "mcd-langs"), "lang")
+    return stored(factored(stored(sites, "mcd-sites")), "mcd-factors").withColumnRenamed("_group", "site").select("site", *[f"m_{a}" for a in NAMES], *[f"l_{i}_{j}" for i, j in PAIRS])
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
