@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.aggregates import normalised_status, period_start
@@ -62,6 +62,22 @@ def latest_order_state(records: DataFrame) -> DataFrame:
     return latest_records(records).select(*LATEST_COLUMNS)
 
 
+def state_history(records: DataFrame) -> DataFrame:
+    """Each order's states with the time from which and to which they held.
+
+    The state after a landing time is the winner among the records landed then, since a
+    later landing always wins. Neighbouring equal states are one row; ``valid_to`` is NULL
+    for the current state.
+    """
+    fields = [c for c in TYPED if c != "order_uuid"]
+    states = (records.where(F.col("order_uuid").isNotNull()).groupBy("order_uuid", "landed_at")
+              .agg(F.max(precedence()).alias("w")).select("order_uuid", "landed_at", F.struct(*[F.col("w")[c].alias(c) for c in fields]).alias("state")))
+    order = Window.partitionBy("order_uuid").orderBy("landed_at")
+    before = F.lag(F.struct("state")).over(order)
+    changes = states.withColumn("_before", before).where(F.col("_before").isNull() | ~F.col("state").eqNullSafe(F.col("_before.state")))
+    return changes.select("order_uuid", "state.*", F.col("landed_at").alias("valid_from"), F.lead("landed_at").over(order).alias("valid_to"))
+
+
 def status_transitions(records: DataFrame) -> DataFrame:
     """Orders whose records carry two or more distinct normalised statuses."""
     grouped = (

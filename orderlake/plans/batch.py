@@ -34,6 +34,14 @@ def silver_from_json_files(spark: SparkSession, folder: str, stamp: _dt.datetime
     return silver_rows(landed_lines_from_files(spark, folder), stamp)
 
 
+def import_landed_files(spark: SparkSession, folder: str, landed_path: str, silver_path: str) -> DataFrame:
+    """Write the landing table from a folder of landed files, then Silver from that table; returns the landing table."""
+    parquet_overwrite(landed_lines_from_files(spark, folder), landed_path)
+    landed = parquet_scan(spark, landed_path)
+    bronze_to_silver(spark, landed, silver_path)
+    return landed
+
+
 def silver_from_root(spark: SparkSession, root: str, stamp: _dt.datetime | None = None) -> DataFrame:
     return silver_rows(read_landed_lines(spark, root), stamp)
 

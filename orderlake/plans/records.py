@@ -171,3 +171,20 @@ BRONZE_QUARANTINE_SQL = with_silver(
     WHEN price IS NULL THEN 'bad_price' WHEN created_at IS NULL THEN 'bad_created_at' END AS reason FROM silver)
 WHERE reason IS NOT NULL"""
 )
+
+
+def order_state_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state of each order with the time span in which it held."""
+    return rec.state_history(records(spark, root))
+
+
+ORDER_STATE_HISTORY_SQL = with_silver(
+    f"""WITH s AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_uuid, landed_at ORDER BY {_PRECEDENCE_SQL}) AS rn
+  FROM silver WHERE order_uuid IS NOT NULL) WHERE rn = 1),
+t AS (SELECT *, (customer_id, product_name, price, status, created_at) AS state FROM s),
+u AS (SELECT *, row_number() OVER o AS place, lag(state) OVER o AS earlier FROM t WINDOW o AS (PARTITION BY order_uuid ORDER BY landed_at))
+SELECT order_uuid, customer_id, product_name, price, status, created_at, landed_at AS valid_from,
+  lead(landed_at) OVER (PARTITION BY order_uuid ORDER BY landed_at) AS valid_to
+FROM u WHERE place = 1 OR state IS DISTINCT FROM earlier"""
+)

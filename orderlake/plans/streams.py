@@ -195,6 +195,14 @@ def _parsed_with_log_time(messages: DataFrame) -> DataFrame:
     return ingest.orders_from_messages(with_log_time, keep=["partition", "offset", "log_time"])
 
 
+def stream_gold_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Gold over the order stream, each order counted once by its earliest message."""
+    contributions = sagg.first_contributions(_parsed_with_log_time(message_stream(spark, root)))
+    keys = ["order_id", "nameless"]
+    log, schema = _run_update_log(spark, "stream_gold_by_product", contributions, keys)
+    return sagg.gold_of_contributions(read_latest(spark, log, keys, contributions.columns, schema))
+
+
 def stream_late_events(spark: SparkSession, root: str) -> DataFrame:
     """Messages whose log time trails the event time by more than five minutes."""
     return sagg.late_events(_parsed_with_log_time(message_table(spark, root)))
@@ -345,6 +353,11 @@ STREAM_REVENUE_BY_PRODUCT_SQL = with_messages(
     f"""SELECT product_name, {REVENUE} AS total_revenue, count(*) AS n_messages,
   CAST(sum(quantity) AS BIGINT) AS total_quantity FROM messages GROUP BY product_name"""
 )
+STREAM_GOLD_BY_PRODUCT_SQL = with_messages(
+    f"""SELECT product_name, {REVENUE} AS total_revenue, count(order_id) AS total_orders FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY log_time, "partition", "offset") AS place FROM messages)
+WHERE order_id IS NULL OR place = 1 GROUP BY product_name"""
+)
 
 # The payload's event-time column, quoted for DuckDB (timestamp is a keyword).
 _PAYLOAD_TIME = '"timestamp"'

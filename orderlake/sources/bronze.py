@@ -37,9 +37,9 @@ LANDING_TABLE = "landed_orders"
 
 # JSON white space and the byte-order mark, trimmed from both ends of a line.
 _TRIM_CHARS = " \t\r\n\ufeff"
-# Numbers with a fraction or exponent: those whose written form parsing can change.
-_FRACTION = r"[0-9][.eE]"
-_FRACTION_ID = r'"order_id"\s*:\s*-?[0-9]+[.eE]'
+# Numbers with a fraction or exponent and -0: those whose written form parsing can change.
+_FRACTION = r"[0-9][.eE]|-0"
+_FRACTION_ID = r'"order_id"\s*:\s*(?:-?[0-9]+[.eE]|-0)'
 
 
 def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -185,14 +185,20 @@ def json_scan(spark: SparkSession, root: str, exact_numbers: bool = True) -> Dat
 
 
 def landed_lines_from_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder of landed objects (``*.json``, not its subfolders) as landing-table rows.
+    """The lines of a bucket's ``orders`` folder (``*.json``, not its subfolders) as landing-table rows.
 
-    ``object_key`` is ``orders/`` and the file's name, ``landed_at`` the file's
-    modification time.
+    ``object_key`` is ``orders/`` and the file's name, ``landed_at`` the modification time.
+    Only a line feed ends a line; byte-order marks, carriage returns and blank lines
+    stay. Objects are read whole, since line readers drop a byte-order mark: an object
+    must fit a task's memory. Names that begin with a dot or an underscore are hidden
+    files to Spark and not read.
     """
-    files = spark.read.option("pathGlobFilter", "*.json").text(folder, recursiveFileLookup=False)
-    return files.select(
-        F.concat(F.lit(ORDERS_PREFIX), F.col("_metadata.file_name")).alias("object_key"),
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=False)
+    # File names come percent-encoded, except for the plus sign.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    text = F.when(F.col("value").endswith("\n"), F.expr("left(value, char_length(value) - 1)")).otherwise(F.col("value"))
+    return files.where("value != ''").select(
+        F.concat(F.lit(ORDERS_PREFIX), name).alias("object_key"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("body"),
+        F.explode(F.split(text, "\n", -1)).alias("body"),
     )

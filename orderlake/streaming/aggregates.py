@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.casts import cast_timestamp
-from orderlake.functions.money import cents_sum
+from orderlake.functions.money import cents_sum, counted_cents
 from orderlake.operators.aggregates import period_start
 from orderlake.schemas import MESSAGE_COLUMNS
 
@@ -75,6 +75,29 @@ def dedup_orders(orders: DataFrame) -> DataFrame:
     return first.select("order_id", *[F.col("_first")[c].alias(c) for c in fields])
 
 
+def first_contributions(orders: DataFrame) -> DataFrame:
+    """What each order adds to Gold: the product and price of its earliest message.
+
+    ``orders`` are typed messages with ``partition, offset, log_time``. The state per order
+    is the least of its messages by log time, partition and offset, so an earlier message
+    that arrives later replaces what the order added before. Messages without an order id
+    all count; they add up per product (``nameless``), without a row per message.
+    """
+    nameless = F.col("order_id").isNull()
+    return orders.withColumn("nameless", F.when(nameless, F.struct("product_name"))).groupBy("order_id", "nameless").agg(
+        F.min(F.when(~nameless, F.struct("log_time", "partition", "offset", "product_name", "price"))).alias("first"),
+        F.sum(F.when(nameless, counted_cents("price"))).alias("cents"))
+
+
+def gold_of_contributions(contributions: DataFrame) -> DataFrame:
+    """Gold from the latest value of every row of ``first_contributions``."""
+    has_id = F.col("order_id").isNotNull()
+    each = contributions.select(
+        F.when(has_id, F.col("first.product_name")).otherwise(F.col("nameless.product_name")).alias("product_name"),
+        F.when(has_id, counted_cents("first.price")).otherwise(F.col("cents")).alias("cents"), "order_id")
+    return each.groupBy("product_name").agg(F.sum("cents").cast("double").alias("total_revenue"), F.count("order_id").alias("total_orders"))
+
+
 def late_events(parsed: DataFrame, late_seconds: int = LATE_EVENT_SECONDS) -> DataFrame:
     """Messages whose log time trails the event time by more than ``late_seconds``.
 

@@ -11,15 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.functions.strict_json import parse_whole
+from orderlake.functions.strict_json import parse_whole, quote_numbers
 from orderlake.functions.wire import decode_value as _decode
 from orderlake.schemas import MESSAGE, MESSAGE_COLUMNS
 from orderlake.sources.messages import subscribe
 from orderlake.sources.tables import is_missing_table
 
 ID_COLUMNS = ["topic", "partition", "offset"]
+TEXT_FIELDS = [f.name for f in MESSAGE.fields if f.dataType == T.StringType()]
+# A text field holding a number whose written form parsing can change.
+_WRITTEN_NUMBER = rf'"(?:{"|".join(TEXT_FIELDS)})"\s*:\s*(?:-?[0-9]+[.eE]|-0)'
 
 
 class CheckpointMismatchError(RuntimeError):
@@ -32,14 +36,27 @@ def decode_value(messages: DataFrame, keep: list[str] | None = None) -> DataFram
     return messages.select(*cols, _decode("value").alias("value"))
 
 
+def _as_written(parsed: Column) -> Column:
+    """The order of a parse, its text fields taken from the parse with quoted numbers, if there is one."""
+    plain, quoted = parsed["plain"], parsed["quoted"]
+
+    def value(name: str) -> Column:
+        scalar = ~plain[name].startswith("{") & ~plain[name].startswith("[")
+        return (F.when(scalar, quoted[name]).otherwise(plain[name]) if name in TEXT_FIELDS else plain[name]).alias(name)
+
+    return F.when(quoted.isNull(), plain).otherwise(F.struct(*[value(n) for n in MESSAGE_COLUMNS]))
+
+
 def parse_order(text: Column) -> Column:
     """The payload struct, or NULL when the text is not exactly one JSON object in valid UTF-8.
 
     Field names are case-sensitive and extra fields are ignored; a field of the
     wrong JSON type (a quoted price, a fractional or out-of-range quantity) is NULL
-    while the others survive.  String fields take a scalar's text.
+    while the others survive.  String fields take a scalar's text, a number's as written.
     """
-    return F.when(F.is_valid_utf8(text), parse_whole(text, MESSAGE))
+    quoted = F.when(text.rlike(_WRITTEN_NUMBER), parse_whole(quote_numbers(text), MESSAGE))
+    both = F.array(F.struct(parse_whole(text, MESSAGE).alias("plain"), quoted.alias("quoted")))
+    return F.when(F.is_valid_utf8(text), F.get(F.transform(both, _as_written), F.lit(0)))
 
 
 def parse_payload(text: Column) -> Column:
