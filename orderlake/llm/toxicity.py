@@ -193,7 +193,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     chosen = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED))
     # At most MAX_LABELLED pairs of numbers.
-    sample = stored(_lower(docs.join(F.broadcast(stored(chosen, "labels")), "doc_id"), "toxic"), "toxicity-sample")
+    sample = stored(_lower(docs.select("doc_id", "text").join(F.broadcast(stored(chosen, "labels")), "doc_id"), "toxic"), "toxicity-sample")
     voters = spark.sparkContext.broadcast(Voters(mined_markers(sample)))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

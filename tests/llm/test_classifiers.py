@@ -56,3 +56,9 @@ def test_sites_pull_uncertain_documents(spark, documents):
     empty = spark.createDataFrame([], "doc_id long, quality int")
     assert site_quality(documents([]), empty, F.col("source"), F.col("lang")).count() == 0
     assert site_quality(documents([(1, None, None, None)]), empty, F.col("source"), F.col("lang")).count() == 1
+
+
+def test_documents_with_a_label_column_of_their_own(spark, documents):
+    docs = documents([(i, f"some text {i}") for i in range(20)]).selectExpr("*", "'x' as toxic", "0.5 as score")
+    labels = spark.createDataFrame([(i, int(i < 5)) for i in range(10)], "doc_id long, toxic int")
+    assert toxicity_scores(docs, labels).count() == 20
