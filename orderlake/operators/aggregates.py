@@ -8,7 +8,7 @@ case, white space and Unicode form all matter, and NULL is a group of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import counted_price, counts_as_price, revenue_total
@@ -153,3 +153,26 @@ def revenue_share(gold_df: DataFrame) -> DataFrame:
     total = gold_df.agg(F.sum("total_revenue")).scalar()
     share = F.when(total != 0, F.col("total_revenue") / total)
     return gold_df.select("product_name", "total_revenue", share.alias("share"))
+
+
+def active_by_day(rows: DataFrame, who: str, ts: str, spans: dict[str, int]) -> DataFrame:
+    """Per UTC day with rows, the exact number of distinct ``who`` in each span of days that ends with it.
+
+    Someone active on a day counts from that day until the span has passed or they are
+    active again. So each active day of theirs adds one at its start and takes one away at
+    its end, whatever the span's length, and running totals over the days give the counts.
+    """
+    day = F.floor(F.unix_seconds(ts) / FIXED_GRAINS["day"])
+    active = rows.select(who, day.alias("_day")).distinct()
+    again = F.lead("_day").over(Window.partitionBy(who).orderBy("_day"))
+    active = active.withColumn("_again", again)
+    none = {name: F.lit(0) for name in spans}
+    changes = [F.struct(F.col("_day").alias("_day"), F.lit(1).alias("_is_active"), *[F.lit(1).alias(name) for name in spans])]
+    for name, length in spans.items():
+        end = F.least(F.col("_day") + length, F.col("_again"))
+        changes.append(F.struct(end.alias("_day"), F.lit(0).alias("_is_active"), *[v.alias(n) for n, v in (none | {name: F.lit(-1)}).items()]))
+    per_day = active.select(F.inline(F.array(*changes))).groupBy("_day").agg(F.sum("_is_active").alias("_is_active"), *[F.sum(n).alias(n) for n in spans])
+    # One row per calendar day by now.
+    so_far = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = per_day.select("_day", "_is_active", *[F.sum(n).over(so_far).alias(n) for n in spans])
+    return running.where("_is_active > 0").select(F.timestamp_seconds(F.col("_day") * FIXED_GRAINS["day"]).alias("period"), *spans)

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.money import revenue_total
 from orderlake.operators.aggregates import normalised_status, period_start
 
 TYPED = ["order_uuid", "customer_id", "product_name", "price", "status", "created_at"]
@@ -124,19 +125,30 @@ def quarantine_reason() -> Column:
     )
 
 
-def late_orders(records: DataFrame, late_seconds: int = 3600, producer_offset_hours: int = 7) -> DataFrame:
-    """Per UTC landing day: records, records landing later than ``late_seconds``, the largest lag.
+def landing_lag(producer_offset_hours: int = 7) -> Column:
+    """Whole seconds from the placing of an order to its landing.
 
     ``created_at`` holds the producers' wall time (UTC+``producer_offset_hours``)
     read as UTC, so the instant is ``created_at`` minus the offset.
     """
     offset_us = producer_offset_hours * 3600 * 1_000_000
-    lag = F.expr(f"(unix_micros(landed_at) - unix_micros(created_at) + {offset_us}) div 1000000")
+    return F.expr(f"(unix_micros(landed_at) - unix_micros(created_at) + {offset_us}) div 1000000")
+
+
+def late_orders(records: DataFrame, late_seconds: int = 3600, producer_offset_hours: int = 7) -> DataFrame:
+    """Per UTC landing day: records, records landing later than ``late_seconds``, the largest lag."""
     r = records.where(F.col("created_at").isNotNull()).select(
-        period_start("landed_at", "day").alias("period"), lag.alias("lag")
+        period_start("landed_at", "day").alias("period"), landing_lag(producer_offset_hours).alias("lag")
     )
     return r.groupBy("period").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count(F.when(F.col("lag") > late_seconds, 1)).alias("n_late"),
         F.max("lag").alias("max_lag_seconds"),
     )
+
+
+def late_corrections(records: DataFrame, refresh_seconds: int = 3600) -> DataFrame:
+    """Revenue and orders that a refresh every ``refresh_seconds`` first missed, per landing day and day of creation."""
+    late = records.where(F.col("created_at").isNotNull() & (landing_lag() > refresh_seconds))
+    days = [period_start("landed_at", "day").alias("landing_day"), period_start("created_at", "day").alias("period")]
+    return late.groupBy(*days).agg(revenue_total("price").alias("late_revenue"), F.count("order_uuid").alias("late_orders"))

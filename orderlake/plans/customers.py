@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.names import product_key
 from orderlake.operators.places import smaller_rows
 from orderlake.plans.batch import silver_from_root
+from orderlake.plans.products import listed_products
 from orderlake.plans.reference_sql import PRODUCT_KEY, with_silver
 from orderlake.plans.reports import CUSTOMER_ACTIVITY_SQL, customer_activity
 from orderlake.session import run_dir
-from orderlake.sources.tables import broadcast_if_small, read_catalog
 
 # Score and the customer figure it ranks.
 RFM = {"recency_score": "last_created_at", "frequency_score": "n_distinct_orders", "monetary_score": "total_revenue"}
@@ -68,9 +67,7 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     """Which catalog products the same customers order, with how much more often than by chance."""
     bought = silver_from_root(spark, root).where("customer_id is not null").select("customer_id", "product_name").distinct()
     # Names are matched once per spelling, not once per customer.
-    spellings = bought.select("product_name").distinct().withColumn("product_key", product_key("product_name"))
-    listings = read_catalog(spark, root).withColumn("product_key", product_key("product_name")).groupBy("product_key").agg(F.min("product_id").alias("product_id"))
-    listed = broadcast_if_small(spellings.join(listings, "product_key").select("product_name", "product_id"))
+    listed = listed_products(spark, root, bought.select("product_name").distinct())
     return bought_together(bought.join(listed, "product_name").select("customer_id", "product_id"))
 
 

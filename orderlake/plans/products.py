@@ -48,6 +48,17 @@ def catalog_keys(spark: SparkSession, root: str) -> DataFrame:
     return first.select("product_key", "category")
 
 
+def listed_products(spark: SparkSession, root: str, names: DataFrame) -> DataFrame:
+    """``product_name, product_id``: the catalog listing of each distinct spelling in ``names`` that has one.
+
+    Listings with the same product key count as the one with the least product id.
+    """
+    keyed = names.select("product_name", product_key("product_name").alias("product_key"))
+    catalog = read_catalog(spark, root).withColumn("product_key", product_key("product_name"))
+    listings = catalog.groupBy("product_key").agg(F.min("product_id").alias("product_id"))
+    return broadcast_if_small(keyed.join(listings, "product_key").select("product_name", "product_id"))
+
+
 def unknown_products(spark: SparkSession, root: str) -> DataFrame:
     """Sold product names whose key matches no catalog listing."""
     spellings = _by_spelling(spark, root).where(F.col("product_name").isNotNull())

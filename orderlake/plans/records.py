@@ -10,7 +10,7 @@ from orderlake.operators import records as rec
 from orderlake.operators.projections import processing_time, typed_fields, typed_records
 from orderlake.sources.bronze import json_records, orders_glob_lines, read_landed_lines
 from orderlake.plans.reference_sql import NORM_STATUS as _NS
-from orderlake.plans.reference_sql import with_silver
+from orderlake.plans.reference_sql import REVENUE, with_silver
 from orderlake.session import run_dir
 
 KEEP = ["object_key", "landed_at", "body", "element"]
@@ -96,6 +96,18 @@ FROM (SELECT landed_at, CAST(trunc((epoch_us(landed_at) - epoch_us(created_at) +
 )
 
 
+def late_order_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """What late orders add to days that reports have already shown, per landing day."""
+    return rec.late_corrections(records(spark, root))
+
+
+LATE_ORDER_CORRECTIONS_SQL = with_silver(
+    f"""SELECT date_trunc('day', landed_at AT TIME ZONE 'UTC') AS landing_day, date_trunc('day', created_at) AS period,
+  {REVENUE} AS late_revenue, count(order_uuid) AS late_orders FROM silver
+WHERE trunc((epoch_us(landed_at) - epoch_us(created_at) + 25200000000) / 1000000) > 3600 GROUP BY 1, 2"""
+)
+
+
 def _text_and_typed(spark: SparkSession, root: str) -> DataFrame:
     parsed = json_records(orders_glob_lines(read_landed_lines(spark, root)).select("body"))
     text_cols = [F.col(n).alias(f"t_{n}") for n in ["order_id", "customer_id", "product_name", "price", "status", "created_at"]]

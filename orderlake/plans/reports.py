@@ -383,3 +383,21 @@ FROM (SELECT customer_id, date_trunc('month', min(created_at)) AS cohort_month,
       FROM silver WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING min(created_at) IS NOT NULL)
 GROUP BY cohort_month"""
 )
+
+
+def active_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Per day with orders, the customers who ordered on it and in the 7 and 30 days that end with it."""
+    ordered = silver(spark, root).where("customer_id is not null and created_at is not null")
+    return agg.active_by_day(ordered, "customer_id", "created_at", ACTIVE_SPANS)
+
+
+ACTIVE_SPANS = {"active_1d": 1, "active_7d": 7, "active_30d": 30}
+_ACTIVE = ", ".join(
+    f"count(DISTINCT customer_id) FILTER (WHERE a.day > d.day - INTERVAL {n} DAYS) AS {name}" for name, n in ACTIVE_SPANS.items()
+)
+ACTIVE_CUSTOMERS_SQL = with_silver(
+    f"""WITH a AS (SELECT DISTINCT customer_id, date_trunc('day', created_at) AS day FROM silver
+  WHERE customer_id IS NOT NULL AND created_at IS NOT NULL)
+SELECT d.day AS period, {_ACTIVE} FROM (SELECT DISTINCT day FROM a) d
+JOIN a ON a.day <= d.day AND a.day > d.day - INTERVAL {max(ACTIVE_SPANS.values())} DAYS GROUP BY 1"""
+)

@@ -20,7 +20,7 @@ from orderlake.plans.reference_sql import timestamp_sql as _ts
 from orderlake.plans.reference_sql import with_silver as _with_silver
 from orderlake.schemas import ENVELOPE, MESSAGE, MESSAGE_COLUMNS
 from orderlake.session import run_dir
-from orderlake.sources.messages import message_stream, message_table, subscribe
+from orderlake.sources.messages import ORDERS_TOPIC, message_stream, message_table, subscribe
 from orderlake.streaming import aggregates as sagg
 from orderlake.streaming import ingest
 from orderlake.streaming.maintenance import CompactedSink
@@ -67,7 +67,7 @@ def stream_to_silver_table(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "stream_to_silver")
     q = ingest.stream_to_silver(spark, message_stream(spark, root), f"{base}/sink", f"{base}/checkpoint")
     _drain(q)
-    return ingest.read_sink(spark, f"{base}/sink", MESSAGE).select(*MESSAGE_COLUMNS)
+    return ingest.read_silver(spark, f"{base}/sink").select(*MESSAGE_COLUMNS)
 
 
 def stream_parquet_sink_table(spark: SparkSession, root: str) -> DataFrame:
@@ -218,11 +218,11 @@ def stream_partition_offsets(spark: SparkSession, root: str) -> DataFrame:
     return sagg.partition_offsets(message_table(spark, root))
 
 
-def messages_with_reason(messages: DataFrame) -> DataFrame:
-    """Messages of topic ``orders`` with ``order``, the parsed object, and ``reason``, why it is unusable, if it is."""
+def messages_with_reason(messages: DataFrame, topic: str = ORDERS_TOPIC) -> DataFrame:
+    """Messages of ``topic`` with ``order``, the parsed object, and ``reason``, why it is unusable, if it is."""
     # A filter on the output of explode stays above it, so the parse runs once per message.
     parsed = F.explode_outer(F.array(ingest.parse_order(F.col("value").cast("string"))))
-    orders = subscribe(messages).select("partition", "offset", "value", "timestamp", parsed.alias("order"))
+    orders = subscribe(messages, topic).select("partition", "offset", "value", "timestamp", parsed.alias("order"))
     return orders.withColumn("reason", sagg.bad_message_reason(F.col("value"), F.col("order")))
 
 

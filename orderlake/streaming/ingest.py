@@ -168,6 +168,27 @@ def read_sink(spark: SparkSession, sink: str, schema=None) -> DataFrame:
         raise
 
 
+def replayed_path(sink: str) -> str:
+    """Where orders replayed into a Silver sink lie: beside it, since only its stream may write to it."""
+    return f"{sink.rstrip('/')}_replayed"
+
+
+def with_replayed(rows: DataFrame, sink: str) -> DataFrame:
+    """``rows`` of a Silver sink and the orders replayed into it, if any."""
+    try:
+        replayed = rows.sparkSession.read.parquet(replayed_path(sink))
+    except Exception as e:
+        if is_missing_table(e):
+            return rows
+        raise
+    return rows.unionByName(replayed.select(MESSAGE_COLUMNS), allowMissingColumns=True)
+
+
+def read_silver(spark: SparkSession, sink: str) -> DataFrame:
+    """Streaming Silver as its readers see it: what the ingest wrote and what was replayed."""
+    return with_replayed(read_sink(spark, sink, MESSAGE), sink)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for a bounded (available-now) run to finish, raising its failure if any."""
     query.awaitTermination()
