@@ -18,15 +18,16 @@ from orderlake.sources.messages import message_stream, message_table
 from orderlake.streaming import ingest
 
 DEAD_LETTER_TOPIC = "orders.dlq"
-LETTER_COLUMNS = ["partition", "offset", *MESSAGE_COLUMNS]
-LETTERS = "partition int, offset long, order_id string, product_name string, price double, quantity int, timestamp string"
+# A letter's place is not one in the topic of orders, so it has names of its own beside other Silver rows.
+LETTERS = "letter_partition int, letter_offset long, order_id string, product_name string, price double, quantity int, timestamp string"
 
 
 def usable_letters(messages: DataFrame, topic: str = DEAD_LETTER_TOPIC) -> DataFrame:
     """The earliest usable letter of each order, with its place in the dead-letter topic."""
     usable = messages_with_reason(messages, topic).where("reason is null")
     first = F.min(F.struct("timestamp", "partition", "offset", "order")).alias("first")
-    return usable.groupBy("order.order_id").agg(first).select("first.partition", "first.offset", "first.order.*")
+    return usable.groupBy("order.order_id").agg(first).select(
+        F.col("first.partition").alias("letter_partition"), F.col("first.offset").alias("letter_offset"), "first.order.*")
 
 
 def replay(spark: SparkSession, messages: DataFrame, sink: str, topic: str = DEAD_LETTER_TOPIC) -> None:
@@ -41,13 +42,14 @@ def replay(spark: SparkSession, messages: DataFrame, sink: str, topic: str = DEA
     usable_letters(messages, topic).write.parquet(path)
     letters = spark.read.schema(LETTERS).parquet(path)
     held = ingest.read_silver(spark, sink).select("order_id").join(letters.select("order_id"), "order_id", "left_semi").distinct()
-    new = letters.join(held, "order_id", "left_anti").select(LETTER_COLUMNS)
-    new.write.mode("append").parquet(ingest.replayed_path(sink))
+    new = letters.join(held, "order_id", "left_anti").select(letters.columns)
+    new.write.mode("append").parquet(ingest.path_beside(sink, ingest.REPLAYED))
 
 
 def replayed_letters(spark: SparkSession, sink: str) -> DataFrame:
     """All orders replayed into ``sink``, with their letters' places."""
-    return spark.read.schema(LETTERS).parquet(ingest.replayed_path(sink))
+    stored = spark.read.schema(LETTERS).parquet(ingest.path_beside(sink, ingest.REPLAYED))
+    return stored.select(F.col("letter_partition").alias("partition"), F.col("letter_offset").alias("offset"), *MESSAGE_COLUMNS)
 
 
 def dead_letter_replay(spark: SparkSession, root: str) -> DataFrame:

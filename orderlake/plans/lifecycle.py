@@ -180,12 +180,15 @@ class IncrementalLoader:
         self.commit(self.write_run(lines, upper_us))
 
     def read(self) -> DataFrame:
-        """Silver rows of committed runs only; the runs' names are read on the driver."""
-        committed = [r.run for r in self.processed().select("run").distinct().collect()]
-        if not committed:
-            return self.spark.createDataFrame([], SILVER)
-        stored = self.spark.read.parquet(self.silver_root)
-        return stored.where(F.col("run").isin(committed)).select(*[f.name for f in SILVER.fields])
+        """Silver rows of committed runs only."""
+        runs = self.processed().select("run").distinct()
+        try:
+            stored = self.spark.read.parquet(self.silver_root)
+        except Exception as e:
+            if is_missing_table(e):
+                return self.spark.createDataFrame([], SILVER)
+            raise
+        return stored.join(runs, "run", "left_semi").select(*[f.name for f in SILVER.fields])
 
 
 def incremental_bronze_to_silver(spark: SparkSession, root: str, runs: int = 4) -> DataFrame:

@@ -177,10 +177,10 @@ SELECT field_name, count(*) AS n_objects FROM keys
 WHERE field_name NOT IN ('order_id', 'customer_id', 'product_name', 'price', 'status', 'created_at')
 GROUP BY field_name"""
 
+BRONZE_QUARANTINE_REASON_SQL = """CASE WHEN NOT is_object THEN 'not_object' WHEN order_uuid IS NULL THEN 'no_order_id'
+  WHEN price IS NULL THEN 'bad_price' WHEN created_at IS NULL THEN 'bad_created_at' END"""
 BRONZE_QUARANTINE_SQL = with_silver(
-    """SELECT object_key, landed_at, body, reason FROM (
-  SELECT object_key, landed_at, body, CASE WHEN NOT is_object THEN 'not_object' WHEN order_uuid IS NULL THEN 'no_order_id'
-    WHEN price IS NULL THEN 'bad_price' WHEN created_at IS NULL THEN 'bad_created_at' END AS reason FROM silver)
+    f"""SELECT object_key, landed_at, body, reason FROM (SELECT object_key, landed_at, body, {BRONZE_QUARANTINE_REASON_SQL} AS reason FROM silver)
 WHERE reason IS NOT NULL"""
 )
 

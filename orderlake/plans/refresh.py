@@ -26,9 +26,9 @@ SILVER_ROWS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SILVER.
 TOTALS = "product_name string, cents decimal(38,2), total_orders bigint"
 
 
-def totals(silver: DataFrame) -> DataFrame:
-    """Revenue in exact cents and order count per product, in a form that adds up."""
-    return silver.groupBy("product_name").agg(cents_sum("price").cast("decimal(38,2)").alias("cents"), F.count("order_uuid").alias("total_orders"))
+def totals(silver: DataFrame, *keys: str) -> DataFrame:
+    """Revenue in exact cents and order count per group of ``keys``, in a form that adds up."""
+    return silver.groupBy(*keys).agg(cents_sum("price").cast("decimal(38,2)").alias("cents"), F.count("order_uuid").alias("total_orders"))
 
 
 class IncrementalRefresh:
@@ -70,7 +70,7 @@ class IncrementalRefresh:
     def publish(self, run: str) -> None:
         """Adds the revenue of ``run`` to Gold and publishes both."""
         last = self.runs().agg(F.max(F.struct("number", "run")).alias("last")).first()["last"]
-        added = totals(self.spark.read.schema(SILVER).parquet(f"{self.root}/silver/run={run}"))
+        added = totals(self.spark.read.schema(SILVER).parquet(f"{self.root}/silver/run={run}"), "product_name")
         if last:
             added = added.unionByName(self.spark.read.schema(TOTALS).parquet(f"{self.root}/gold/run={last['run']}"))
         gold = added.groupBy("product_name").agg(F.sum("cents").cast("decimal(38,2)").alias("cents"), F.sum("total_orders").alias("total_orders"))

@@ -25,6 +25,9 @@ TEXT_FIELDS = [f.name for f in MESSAGE.fields if f.dataType == T.StringType()]
 # A text field holding a number whose written form parsing can change.
 _WRITTEN_NUMBER = rf'"(?:{"|".join(TEXT_FIELDS)})"\s*:\s*(?:-?[0-9]+[.eE]|-0)'
 
+# Kinds of orders that other jobs add to a Silver sink.
+REPLAYED, BACKFILLED = ADDED = ("replayed", "backfilled")
+
 
 class CheckpointMismatchError(RuntimeError):
     """A new checkpoint was given for a sink that already holds committed batches."""
@@ -93,10 +96,13 @@ def _has_rows(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def _has_committed_files(spark: SparkSession, sink: str) -> bool:
-    """True when the sink's commit log lists data files (reading the sink by folder uses the log)."""
+def _has_committed_batches(spark: SparkSession, sink: str) -> bool:
+    """True when the sink has committed a batch: its commit log has an entry or, without one, the folder has data."""
+    if _has_rows(spark, f"{sink.rstrip('/')}/_spark_metadata"):
+        return True
     try:
-        return len(spark.read.parquet(sink).inputFiles()) > 0
+        spark.read.parquet(sink)
+        return True
     except Exception as e:
         if is_missing_table(e):
             return False
@@ -109,7 +115,7 @@ def check_sink_pairing(spark: SparkSession, sink: str, checkpoint: str) -> None:
     The file sink skips batch ids it has already committed, so a new checkpoint
     (restarting at batch 0) over an old sink would silently drop data.
     """
-    sink_committed = _has_committed_files(spark, sink)
+    sink_committed = _has_committed_batches(spark, sink)
     checkpoint_started = _has_rows(spark, f"{checkpoint.rstrip('/')}/offsets")
     if sink_committed and not checkpoint_started:
         raise CheckpointMismatchError(
@@ -168,25 +174,27 @@ def read_sink(spark: SparkSession, sink: str, schema=None) -> DataFrame:
         raise
 
 
-def replayed_path(sink: str) -> str:
-    """Where orders replayed into a Silver sink lie: beside it, since only its stream may write to it."""
-    return f"{sink.rstrip('/')}_replayed"
+def path_beside(sink: str, kind: str) -> str:
+    """Where orders added to a Silver sink lie: beside it, since only its own stream may write to it."""
+    return f"{sink.rstrip('/')}_{kind}"
 
 
-def with_replayed(rows: DataFrame, sink: str) -> DataFrame:
-    """``rows`` of a Silver sink and the orders replayed into it, if any."""
-    try:
-        replayed = rows.sparkSession.read.parquet(replayed_path(sink))
-    except Exception as e:
-        if is_missing_table(e):
-            return rows
-        raise
-    return rows.unionByName(replayed.select(MESSAGE_COLUMNS), allowMissingColumns=True)
+def with_added(rows: DataFrame, sink: str) -> DataFrame:
+    """``rows`` of a Silver sink and the orders replayed or backfilled into it, if any, in the columns of ``rows``."""
+    for kind in ADDED:
+        try:
+            added = rows.sparkSession.read.parquet(path_beside(sink, kind))
+        except Exception as e:
+            if is_missing_table(e):
+                continue
+            raise
+        rows = rows.unionByName(added.select([c for c in rows.columns if c in added.columns]), allowMissingColumns=True)
+    return rows
 
 
-def read_silver(spark: SparkSession, sink: str) -> DataFrame:
-    """Streaming Silver as its readers see it: what the ingest wrote and what was replayed."""
-    return with_replayed(read_sink(spark, sink, MESSAGE), sink)
+def read_silver(spark: SparkSession, sink: str, schema=MESSAGE) -> DataFrame:
+    """Streaming Silver as its readers see it: what the ingest wrote and what was added beside it."""
+    return with_added(read_sink(spark, sink, schema), sink)
 
 
 def run_to_end(query: StreamingQuery) -> None:

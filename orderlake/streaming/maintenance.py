@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.sources.tables import is_missing_table
-from orderlake.streaming.ingest import read_sink, with_replayed
+from orderlake.streaming.ingest import read_sink, with_added
 
 FILE_COLUMN = "_source_file"
 
@@ -98,10 +98,10 @@ class CompactedSink:
         return v
 
     def read(self) -> DataFrame:
-        """The compacted segments of the latest version, the sink files written after it, and replayed orders."""
+        """The compacted segments of the latest version, the sink files written after it, and orders added beside it."""
         v = self.current_version()
         live = read_sink(self.spark, self.sink)
         if v is None:
-            return with_replayed(live, self.sink)
+            return with_added(live, self.sink)
         newer = self._sink_files(self._uncovered(live, v))
-        return with_replayed(self.spark.read.schema(live.schema).parquet(*self._segments(v), *newer), self.sink)
+        return with_added(self.spark.read.schema(live.schema).parquet(*self._segments(v), *newer), self.sink)
