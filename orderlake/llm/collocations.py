@@ -21,7 +21,7 @@ tell apart mean more rows to count, never other results.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from hashlib import blake2b
 
@@ -49,6 +49,11 @@ LOWER[65:91] += 32
 
 SLOT_BITS = 27
 WORD_BYTES = 8
+# These bound the memory of a task, however long texts are: the words in a row, unless no
+# break is near, the bytes of rows counted at a time, and the phrases in a batch it returns.
+ROW_WORDS = 64
+ROW_CHUNK_BYTES = 6 << 20
+BATCH_ROWS = 1 << 15
 COUNTS = "lang string, id long, key binary, f long"
 
 
@@ -102,7 +107,7 @@ def bitmap(ids: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return found.column("place").to_numpy().astype(np.int64), found.column("bits").to_numpy().astype(np.int64).view(np.uint64)
 
 
-def reader(places: np.ndarray, bits: np.ndarray):
+def reader(places: np.ndarray, bits: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     """A function that tells which ids a bitmap may hold."""
     full = np.zeros(1 << (SLOT_BITS - 6), np.uint64)
     full[places] = bits
@@ -115,7 +120,7 @@ def reader(places: np.ndarray, bits: np.ndarray):
 
 
 def word_rows(texts: DataFrame, frequent: DataFrame) -> DataFrame:
-    """``lang, words``: each text as word numbers, a 0 where a piece ends or rare words stood."""
+    """``lang, words``: texts as word numbers, a 0 where a piece ends or rare words stood, long texts in several rows."""
     shared = texts.sparkSession.sparkContext.broadcast(bitmap(frequent))
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,37 +139,51 @@ def word_rows(texts: DataFrame, frequent: DataFrame) -> DataFrame:
                 # Of neighbouring zeros the first stays; each text starts at one.
                 kept = np.r_[True, (full[1:] != 0) | (full[:-1] != 0)]
                 starts = np.cumsum(kept)[places[new_text] - 1] - 1
-                out = full[kept].tobytes()
-                parts = [out[8 * a:8 * b] for a, b in zip(starts, [*starts[1:], len(out) // 8])]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(1).take(pa.array(chunk.first + words.text[new_text])), pa.array(parts, pa.binary())], ["lang", "words"])
+                row = full[kept]
+                # No phrase passes a zero, so a row may start at any.
+                zeros = np.flatnonzero(row == 0)
+                cuts = np.union1d(starts, zeros[np.r_[True, np.diff(zeros // ROW_WORDS) > 0]])
+                text = words.text[new_text][np.searchsorted(starts, cuts, "right") - 1]
+                out = row.tobytes()
+                parts = [out[8 * a:8 * b] for a, b in zip(cuts, [*cuts[1:], len(row)])]
+                yield pa.RecordBatch.from_arrays([batch.column(1).take(pa.array(chunk.first + text)), pa.array(parts, pa.binary())], ["lang", "words"])
 
     return texts.mapInArrow(number, "lang string, words binary")
 
 
+def counted_phrases(words: np.ndarray, size: int, holds: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, one place and the count of each phrase of ``size`` words that begins or ends with an open part."""
+    spans = SpanHasher(words, words)
+    at = np.arange(len(words) - size + 2)
+    is_open = holds(spans(at, at + size - 1))
+    whole = reduce(np.logical_and, [words[j:len(words) - size + 1 + j] != 0 for j in range(size)])
+    at = np.flatnonzero(whole & (is_open[:-1] | is_open[1:]))
+    ids, first, f = np.unique(spans(at, at + size), return_index=True, return_counts=True)
+    return ids, at[first], f
+
+
+def phrase_rows(batches: Iterator[pa.RecordBatch], size: int, holds: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """``lang, id, key, f`` of the phrases in ``lang, words`` that :func:`counted_phrases` finds, in batches of bounded size."""
+    for batch in batches:
+        for chunk in text_chunks(batch.column(1), ROW_CHUNK_BYTES):
+            words = np.frombuffer(chunk.data, np.uint64)
+            if len(words) < size:
+                continue
+            ids, places, counts = counted_phrases(words, size, holds)
+            for k in range(0, len(ids), BATCH_ROWS):
+                at = places[k:k + BATCH_ROWS]
+                text = np.searchsorted(chunk.ends, 8 * at, "right")
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(chunk.first + text)), signed(ids[k:k + BATCH_ROWS]),
+                     keys_of(*[words[at + j] for j in range(size)]), pa.array(counts[k:k + BATCH_ROWS])], ["lang", "id", "key", "f"])
+
+
 def grown(rows: DataFrame, open_parts: DataFrame, size: int) -> DataFrame:
     """Counts of all phrases of ``size`` words that begin or end with one of ``open_parts``, one word shorter."""
     shared = rows.sparkSession.sparkContext.broadcast(bitmap(open_parts))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holds = reader(*shared.value)
-        for batch in batches:
-            texts = batch.column(1).cast(pa.large_binary())
-            for chunk in text_chunks(texts, 8 << 20):
-                words = np.frombuffer(chunk.data, np.uint64)
-                if len(words) < size:
-                    continue
-                spans = SpanHasher(words, words)
-                at = np.arange(len(words) - size + 2)
-                is_open = holds(spans(at, at + size - 1))
-                whole = reduce(np.logical_and, [words[j:len(words) - size + 1 + j] != 0 for j in range(size)])
-                at = np.flatnonzero(whole & (is_open[:-1] | is_open[1:]))
-                ids, first, f = np.unique(spans(at, at + size), return_index=True, return_counts=True)
-                at = at[first]
-                text = np.searchsorted(chunk.ends, 8 * at, "right")
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(chunk.first + text)), signed(ids), keys_of(*[words[at + j] for j in range(size)]), pa.array(f)],
-                    ["lang", "id", "key", "f"])
+        return phrase_rows(batches, size, reader(*shared.value))
 
     counts = rows.mapInArrow(count, COUNTS).groupBy("lang", "id", "key").agg(F.sum("f").alias("f"))
     return counts.where(F.col("f") >= MIN_COUNT)
@@ -217,8 +236,8 @@ def collocations(docs: DataFrame) -> DataFrame:
     totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
     frequent = stored(words.where(F.col("f") >= MIN_COUNT), "frequent-words")
     rows = stored(word_rows(texts, frequent), "word-rows")
-    nothing = stored(docs.sparkSession.createDataFrame([], COUNTS + ", round int"), "phrases")
-    known = {1: frequent.select("lang", "id", "key", "f", F.lit(0).alias("round"))} | dict.fromkeys(range(2, MAX_WORDS + 1), nothing)
+    known = {1: frequent.select("lang", "id", "key", "f", F.lit(0).alias("round"))}
+    known |= dict.fromkeys(range(2, MAX_WORDS + 1), known[1].where("false"))
     # Parts with a bound from ``level`` up to ``above`` are opened next; a settled language has no level.
     langs = stored(totals.withColumn("level", F.expr(f"1000 * n div {FIRST_REACH * MIN_COUNT}")).withColumn("above", F.expr("1000 * n + 1")), "levels")
     turn = 0

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+
 from orderlake.llm import collocations as module
 from orderlake.llm.collocations import collocations
 
@@ -59,3 +63,28 @@ def test_lists_equal_brute_force(documents, monkeypatch):
 
 def test_empty_table(documents):
     assert collocations(documents([])).count() == 0
+
+
+def test_long_texts_are_counted_in_short_rows(documents):
+    # Made-up text: 20,000 times the same piece of three words.
+    texts = documents([(1, "one two three, " * 20_000)]).select("text", "lang")
+    frequent = module.word_counts(texts).where("f >= 100")
+    rows = [np.frombuffer(r.words, np.uint64) for r in module.word_rows(texts, frequent).collect()]
+    assert max(map(len, rows)) <= module.ROW_WORDS + 4
+    assert sum((r != 0).sum() for r in rows) == 60_000
+
+
+def test_counting_takes_bounded_memory():
+    # Made-up word numbers, all different: 2,000 texts of 1,000 words.
+    words = np.random.default_rng(1).integers(1, 1 << 63, (2_000, 1_000)).astype(np.uint64)
+    words[:, 0] = 0
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"] * len(words)), pa.array([w.tobytes() for w in words], pa.binary())], ["lang", "words"])
+    tracemalloc.start()
+    try:
+        sizes = [len(b) for b in module.phrase_rows(iter([batch]), 5, lambda ids: np.ones(len(ids), bool))]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(sizes) == 2_000 * 995
+    assert max(sizes) <= 1 << 16
+    assert peak < 100 << 20, peak
